@@ -187,7 +187,7 @@ entries AS (
 ),
 ensemble_scores AS (
     SELECT *, TRY_CAST(results ->> '$.rmsle' AS DOUBLE) AS score FROM entries
-    WHERE json_type(results, '$.rmsle') IN {_NUMBER_TYPES}
+    WHERE json_type(results, '$.rmsle') IN {_NUMBER_TYPES} AND isfinite(score)
 )"""
 
 EVAL_RESULTS_FLATTEN = f"""
@@ -199,7 +199,7 @@ scoped AS (
 SELECT environment, job_type, complete_timestamp, biweek, scope, member.key AS series_key,
        TRY_CAST(member.value AS DOUBLE) AS score
 FROM scoped, LATERAL json_each(members) member
-WHERE json_type(members) = 'OBJECT' AND member.type IN {_NUMBER_TYPES}
+WHERE json_type(members) = 'OBJECT' AND member.type IN {_NUMBER_TYPES} AND isfinite(score)
 UNION ALL
 SELECT environment, job_type, complete_timestamp, biweek, 'ensemble', 'all', score
 FROM ensemble_scores

@@ -94,9 +94,10 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType
 
 def run_each(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side and return their results in order."""
-    in_same_job_group = inheritable_thread_target(SparkSession.active())
+    session = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(in_same_job_group(job), item) for item in items]
+        # Each thread gets its own copy of the caller's job group and tags.
+        running = [pool.submit(inheritable_thread_target(session)(job), item) for item in items]
         return [future.result() for future in running]
 
 

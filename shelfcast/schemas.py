@@ -1,5 +1,7 @@
 """Declared schemas. Nothing is inferred, so batches agree and reading starts no extra job."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 from shelfcast import config
@@ -14,6 +16,10 @@ def schema(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def doubles(names: Iterable[str]) -> T.StructType:
+    return schema(**dict.fromkeys(names, DOUBLE))
+
+
 SALES = schema(id=LONG, date=DATE, store_nbr=LONG, family=STRING, sales=DOUBLE, onpromotion=INT)
 STORES = schema(store_nbr=LONG, city=STRING, state=STRING, type=STRING, cluster=INT)
 TRANSACTIONS = schema(date=DATE, store_nbr=LONG, transactions=INT)
