@@ -2,7 +2,8 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -83,3 +84,19 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         elif not ours.equals(theirs):
             row = next(i for i, pair in enumerate(zip(ours, theirs)) if pair[0] != pair[1])
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
