@@ -44,6 +44,10 @@ def biweek_end(day: Column) -> Column:
     return F.when(_in_first_half(day), middle).otherwise(F.last_day(day))
 
 
+def days_into_biweek(day: Column) -> Column:
+    return F.dayofmonth(day) - F.when(_in_first_half(day), 1).otherwise(FIRST_HALF_LAST_DAY + 1)
+
+
 def biweek_length(day: Column) -> Column:
     return F.datediff(biweek_end(day), biweek_start(day)) + 1
 

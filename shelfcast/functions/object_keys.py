@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.batches import HISTORY
 from shelfcast.config import DAILY_DATASETS, DAILY_FOLDER, MARKER_FILE, STAGE_FOLDERS
-from shelfcast.functions.calendar import biweek_number
+from shelfcast.functions.calendar import biweek_number, first_day_of
 
 _DATASET = "|".join(DAILY_DATASETS)
 _STAGE = "|".join(map(re.escape, STAGE_FOLDERS.values()))
 _BIWEEK = r"biweekly/([0-9]{4})/BW-([1-9]|1[0-9]|2[0-4])"
 
-_DAILY_FILE = rf"\A{DAILY_FOLDER}/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/({_DATASET})\.csv\z"
-_DAY_FOLDER = rf"\A{DAILY_FOLDER}/0*+([0-9]{{1,4}})/0*+([0-9]{{1,2}})/0*+([0-9]{{1,2}})/"
+_DAILY_FILE = rf"\A{DAILY_FOLDER}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/(?:{_DATASET})\.csv\z"
+_DAY_FOLDER = rf"\A{DAILY_FOLDER}/0*+([0-9]{{1,4}}/0*+[0-9]{{1,2}}/0*+[0-9]{{1,2}})/"
 _MARKER = rf"\A({_STAGE})/(?:{HISTORY.folder}|{_BIWEEK})/{MARKER_FILE}\z"
+_DAY_STARTS, _DAY_LENGTH = len(f"{DAILY_FOLDER}/") + 1, len("YYYY/MM/DD")
 
 
 def daily_prefix(day: Column) -> Column:
@@ -34,24 +35,32 @@ def biweek_prefix(day: Column) -> Column:
 
 def daily_file_date(key: Column) -> Column:
     """The day of a key that is exactly the name of one of a day's four files."""
-    return F.translate(F.regexp_extract(key, _DAILY_FILE, 1), "/", "-").try_cast("date")
+    day = F.replace(F.substring(key, _DAY_STARTS, _DAY_LENGTH), F.lit("/"), F.lit("-"))
+    return F.when(key.rlike(_DAILY_FILE), day.try_cast("date"))
 
 
 def daily_file_dataset(key: Column) -> Column:
-    """The dataset of a key that is exactly the name of one of a day's four files."""
-    return F.nullif(F.regexp_extract(key, _DAILY_FILE, 2), F.lit(""))
+    """The dataset of a key that has a :func:`daily_file_date`."""
+    return F.substring_index(F.substring_index(key, "/", -1), ".", 1)
 
 
 def upload_date(key: Column) -> Column:
     """The day of any key below a daily folder, padded or not and whatever the file name."""
-    year, month, day = (F.regexp_extract(key, _DAY_FOLDER, part) for part in (1, 2, 3))
-    return F.concat_ws("-", F.lpad(year, 4, "0"), month, day).try_cast("date")
+    day = F.replace(F.regexp_extract(key, _DAY_FOLDER, 1), F.lit("/"), F.lit("-"))
+    # A date is read with four to seven digits of year, and one or two of month and day.
+    return F.concat(F.lit("000"), F.regexp_replace(day, "-0+", "-")).try_cast("date")
 
 
 def is_marker(key: Column) -> Column:
     return key.endswith(MARKER_FILE) & key.rlike(_MARKER)
 
 
+def marked_biweek(key: Column, stage: str) -> Column:
+    """The first day of the biweek that the key marks as finished in ``stage``."""
+    fields = marker_fields(key)
+    return F.when(fields["stage"] == stage, first_day_of(fields["year"], fields["biweek"]))
+
+
 def marker_fields(key: Column) -> dict[str, Column]:
     """``stage``, ``batch``, ``year`` and ``biweek`` of a marker. History has no year or biweek."""
     folder, year, number = (F.regexp_extract(key, _MARKER, part) for part in (1, 2, 3))

@@ -1,6 +1,6 @@
 """Small expressions shared by several operators."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -9,6 +9,20 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def computed_once(value: Column) -> Column:
+    """For a costly column that is filtered on.
+
+    Spark would move the filter ahead of the column and compute the value again for each use.
+    It does not move filters past a generator.
+    """
+    return F.explode(F.array(value))
+
+
+def weight_of(rows: DataFrame) -> Column:
+    """How often each row counts: once, unless the frame has a ``weight`` column."""
+    return F.col("weight") if "weight" in rows.columns else F.lit(1)
+
+
 def root_mean_square(error: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 

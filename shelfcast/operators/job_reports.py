@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ENSEMBLE_NAME
 from shelfcast.functions.calendar import period_of_label
+from shelfcast.functions.values import computed_once
 from shelfcast.schemas import TIMESTAMP
 
 # Rows that agree in these columns are copies of one job entry.
@@ -63,10 +64,8 @@ def _with_results(entries: DataFrame) -> DataFrame:
     value is an error or a second element.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), F.col("results"), F.lit(",null]")))
-    elements = F.col("results")
-    return entries.withColumn("results", listed.try_cast("array<variant>")).withColumn(
-        "results", F.when(F.size(elements) == 2, F.get(elements, 0))
-    )
+    parsed = entries.withColumn("results", computed_once(listed.try_cast("array<variant>")))
+    return parsed.withColumn("results", F.when(F.size("results") == 2, F.get("results", 0)))
 
 
 def _number(value: Column) -> Column:
@@ -93,7 +92,7 @@ def flatten_results(entries: DataFrame) -> DataFrame:
         _with_results(once)
         .select(*entry, F.inline(F.array(*groups)))
         .select(*entry, "scope", F.explode("members").alias("series_key", "score"))
-        .withColumn("score", _number(F.col("score")))
+        .withColumn("score", computed_once(_number(F.col("score"))))
         .where(F.col("score").isNotNull())
     )
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.values import weight_of
+
 # A positive 32-bit count is ranked by its upper 15 bits and then by its lower 16 bits.
 _BLOCK_BITS = 16
 
@@ -21,7 +23,7 @@ def positive_counts(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) ->
             *by,
             F.lit(measure).alias("measure"),
             F.col(measure).alias("value"),
-            F.col("weight") if "weight" in frame.columns else F.lit(1).alias("weight"),
+            weight_of(frame).alias("weight"),
         )
         for measure, frame in tables.items()
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import BOXCOX_MEASURES, MOVING_AVERAGE_DAYS
 from shelfcast.functions.boxcox import boxcox
+from shelfcast.functions.values import weight_of
 from shelfcast.operators.boxcox_fit import fit_lambdas
 from shelfcast.operators.subprime import holiday_applies
 from shelfcast.runtime import materialize
@@ -43,11 +44,12 @@ def moving_average(value: str, by: Sequence[str] = (), min_days: int = 1) -> Col
 def holiday_effects(rows: DataFrame, by: Sequence[str] = (), min_days: int = 1) -> DataFrame:
     """``(*by, description, n_dates, hmv)`` from rows with date, description and sales.
 
-    The rows are read once and reduced to sums per day and holiday before the shuffle. From there
-    on the data is the size of the holiday calendar.
+    The rows, which may carry a ``weight``, are read once and reduced to sums per day and holiday
+    before the shuffle. From there on the data is the size of the holiday calendar.
     """
+    sales, weight = F.col("sales"), weight_of(rows)
     sums = rows.groupBy(*by, "date", "description").agg(
-        F.sum("sales").alias("total"), F.count("sales").alias("n")
+        F.sum(weight * sales).alias("total"), F.sum(F.when(sales.isNotNull(), weight)).alias("n")
     )
     holiday = F.struct("description", F.try_divide("total", "n").alias("holiday_mean"))
     days = sums.groupBy(*by, "date").agg(
@@ -77,18 +79,23 @@ def fit_parameters(subprime: DataFrame, lambdas: Lambdas | None = None) -> Prime
     """Learn the holiday effects, and the lambdas too unless they are given."""
     if lambdas is None:
         lambdas = fit_lambdas(subprime, BOXCOX_MEASURES)
-    effects = holiday_effects(to_boxcox_scale(subprime, lambdas))
+    effects = holiday_effects(to_boxcox_scale(subprime, {"sales": lambdas["sales"]}))
     return PrimeParameters(lambdas, materialize(effects.select("description", "hmv")))
 
 
+def to_prime(subprime: DataFrame, parameters: PrimeParameters) -> DataFrame:
+    """Transform the rows that ``parameters`` were fitted on."""
+    rows = to_boxcox_scale(subprime, parameters.lambdas)
+    rows = rows.join(parameters.effects, "description", "left")
+    return rows.select(_prime_columns(subprime, F.col("hmv")))
+
+
 def fit_prime(
     subprime: DataFrame, lambdas: Lambdas | None = None
 ) -> tuple[DataFrame, PrimeParameters]:
     """Fit the transform on ``subprime`` and return its prime rows with the parameters."""
     parameters = fit_parameters(subprime, lambdas)
-    rows = to_boxcox_scale(subprime, parameters.lambdas)
-    rows = rows.join(parameters.effects, "description", "left")
-    return rows.select(_prime_columns(subprime, F.col("hmv"))), parameters
+    return to_prime(subprime, parameters), parameters
 
 
 def apply_prime(

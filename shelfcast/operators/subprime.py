@@ -4,7 +4,7 @@
 were alone, so one Spark job can prepare any number of biweeks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,20 +64,18 @@ def impute_promotions(rows: DataFrame, median: Column) -> DataFrame:
 
 
 def attach_transactions(
-    rows: DataFrame, transactions: DataFrame, median: Column, by: Sequence[str] = ()
+    rows: DataFrame, transactions: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add each till count of the row's day and store.
-
-    A count that is not positive becomes ``median``. A day and store without a count gets 0.
-    """
+    """Pair rows with each till count of their day and store. ``reported`` is null without one."""
     reported = transactions.withColumn("reported", F.lit(True))
+    return rows.join(reported, [*by, "date", "store_nbr"], "left")
+
+
+def impute_transactions(rows: DataFrame, median: Column) -> DataFrame:
+    """Flag positive till counts. Other reported counts become ``median``, and absent ones 0."""
     count = F.col("transactions")
     imputed = F.when(count > 0, count.cast("double")).when(F.col("reported"), median).otherwise(0.0)
-    return (
-        rows.join(reported, [*by, "date", "store_nbr"], "left")
-        .withColumns({"transactions": imputed, "exists_transaction": flag(count > 0)})
-        .drop("reported")
-    )
+    return rows.withColumns({"transactions": imputed, "exists_transaction": flag(count > 0)})
 
 
 def encode_types(rows: DataFrame) -> DataFrame:
@@ -93,40 +91,45 @@ def encode_types(rows: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_sales(data: RetailData, by: Sequence[str]) -> DataFrame:
-    """Sales rows with the number of subprime rows each will become.
+def weigh_sales(data: RetailData, by: Sequence[str] = ()) -> DataFrame:
+    """A cheap stand-in for the subprime rows in statistics of sales and promotions.
 
-    Only keys that occur more than once multiply rows. Joining just those spares the sales a
-    second shuffle against the full till counts.
+    Sales are paired with their holidays, and ``weight`` says how many subprime rows each pair
+    becomes. Only days and stores with several till counts multiply rows, so joining just those
+    spares the sales a shuffle against all till counts.
     """
-
-    def repeats(frame: DataFrame, keys: list[str], name: str) -> DataFrame:
-        return frame.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-
-    day, store_day = [*by, "date"], [*by, "date", "store_nbr"]
-    tills = materialize(repeats(data.transactions, store_day, "tills"))
-    holidays = repeats(data.holidays_events, day, "holidays")
-    rows = attach_days(data.train.join(tills, store_day, "left"), holidays, by)
-    weight = F.coalesce("tills", F.lit(1)) * F.coalesce("holidays", F.lit(1))
-    return rows.withColumn("weight", weight)
+    store_day = [*by, "date", "store_nbr"]
+    tills = data.transactions.groupBy(*store_day).agg(F.count("*").alias("weight"))
+    return (
+        data.train.join(materialize(tills.where(F.col("weight") > 1)), store_day, "left")
+        .join(data.holidays_events.select(*by, "date", "description"), [*by, "date"], "left")
+        .withColumn("weight", F.coalesce("weight", F.lit(1)))
+    )
 
 
-def _day_features(data: RetailData, by: Sequence[str]) -> DataFrame:
-    """One row per batch and sales day: the oil features and the batch's two medians."""
-    days = oil_by_sales_day(data.train, data.oil, by)
-    counts = {"onpromotion": _weighted_sales(data, by), "transactions": data.transactions}
-    medians = exact_medians(counts, by).select(
-        *by, F.struct(*(F.col(f"median_{name}").alias(name) for name in counts)).alias("medians")
-    )
+def _attach_medians(rows: DataFrame, counts: Mapping[str, DataFrame], by: Sequence[str]):
+    """Add the struct ``medians``, with a field for each of the ``counts``."""
+    fields = (F.col(f"median_{name}").alias(name) for name in counts)
+    medians = exact_medians(counts, by).select(*by, F.struct(*fields).alias("medians"))
     if by:
-        return days.join(medians, list(by), "left")
-    return days.withColumn("medians", medians.scalar())
+        # One row per batch.
+        return rows.join(F.broadcast(medians), list(by), "left")
+    return rows.withColumn("medians", medians.scalar())
 
 
-def build_subprime(data: RetailData, by: Sequence[str] = ()) -> DataFrame:
-    """One feature row per sales row, till count and holiday of its day."""
-    rows = attach_days(data.train, materialize(_day_features(data, by)), by)
-    rows = attach_transactions(rows, data.transactions, F.col("medians.transactions"), by)
+def build_subprime(
+    data: RetailData, by: Sequence[str] = (), weighted: DataFrame | None = None
+) -> DataFrame:
+    """One feature row per sales row, till count and holiday of its day.
+
+    A caller that has the result of :func:`weigh_sales` can pass it as ``weighted``.
+    """
+    weighted = weigh_sales(data, by) if weighted is None else weighted
+    # The two tables that grow with the chain come first, while the rows are still narrow.
+    rows = attach_stores(attach_transactions(data.train, data.transactions, by), data.stores)
+    rows = attach_holidays(rows, data.holidays_events, by)
+    rows = attach_days(rows, oil_by_sales_day(data.train, data.oil, by), by)
+    rows = _attach_medians(rows, {"onpromotion": weighted, "transactions": data.transactions}, by)
     rows = impute_promotions(rows, F.col("medians.onpromotion"))
-    rows = attach_holidays(attach_stores(rows, data.stores), data.holidays_events, by)
+    rows = impute_transactions(rows, F.col("medians.transactions"))
     return encode_types(rows).select(*by, *schemas.SUBPRIME.names)

@@ -69,7 +69,8 @@ def txn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with their till counts. Unusable counts become the median and real ones are flagged."""
     transactions = read_table(spark, data_dir, "store_transactions")
     median = medians.exact_medians({"transactions": transactions}).scalar()
-    rows = subprime.attach_transactions(_sales(spark, data_dir), transactions, median)
+    rows = subprime.attach_transactions(_sales(spark, data_dir), transactions)
+    rows = subprime.impute_transactions(rows, median)
     return rows.select(*_BOOKING, "transactions", "exists_transaction")
 
 

@@ -7,14 +7,13 @@ from shelfcast import schemas
 from shelfcast.batches import HISTORY, Biweek
 from shelfcast.functions.calendar import PERIOD, is_live, period_of
 from shelfcast.operators import narrowing, quality
+from shelfcast.queries.inputs import SECOND_LIVE_BIWEEK
 from shelfcast.runtime import run_all, run_each, scratch_folder, small_frame
 from shelfcast.sources import landing, uploads
 from shelfcast.sources.stages import BiweekTable
 from shelfcast.sources.tables import read_retail_data, read_table, stream_table
 from shelfcast.streaming.uploads import keep_live_sales
 
-SECOND_LIVE_BIWEEK = Biweek(2017, 14)
-
 
 def _live_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.live_uploads(read_table(spark, data_dir, "daily_files"))

@@ -9,19 +9,11 @@ from shelfcast.functions.calendar import PERIOD, batch_end, batch_label, is_live
 from shelfcast.operators import boxcox_fit as fitting
 from shelfcast.operators import prime
 from shelfcast.operators.prime import Lambdas
-from shelfcast.queries.features import subprime_features
+from shelfcast.operators.subprime import build_subprime, weigh_sales
+from shelfcast.queries.inputs import STANDARD_LAMBDAS, scaled_sales
 from shelfcast.runtime import materialize, scratch_folder, small_frame
 from shelfcast.sources import parameters
-from shelfcast.sources.tables import read_table
-
-# The lambdas that queries use when they do not fit their own.
-STANDARD_LAMBDAS = {"sales": 0.15, "onpromotion": -0.1, "transactions": 0.0}
-
-
-def scaled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales table with ``sales`` on the standard Box-Cox scale."""
-    sales = read_table(spark, data_dir, "daily_sales")
-    return prime.to_boxcox_scale(sales, {"sales": STANDARD_LAMBDAS["sales"]})
+from shelfcast.sources.tables import read_retail_data, read_table
 
 
 def _raw_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,15 +86,19 @@ def prime_features(
     spark: SparkSession, data_dir: str, lambdas: Lambdas = STANDARD_LAMBDAS
 ) -> DataFrame:
     """The subprime rows on the Box-Cox scale, with holiday effects fitted on the same rows."""
-    rows, _ = prime.fit_prime(subprime_features(spark, data_dir), lambdas)
-    return rows
+    data = read_retail_data(spark, data_dir)
+    weighted = weigh_sales(data)
+    subprime = build_subprime(data, weighted=weighted)
+    return prime.to_prime(subprime, prime.fit_parameters(weighted, lambdas))
 
 
 def prime_apply(
     spark: SparkSession, data_dir: str, lambdas: Lambdas = STANDARD_LAMBDAS
 ) -> DataFrame:
     """Each live biweek transformed with the history's parameters, as it is when being served."""
-    subprime, day = subprime_features(spark, data_dir), F.col("date")
-    stored = prime.fit_parameters(subprime.where(~is_live(day)), lambdas)
+    data, day = read_retail_data(spark, data_dir), F.col("date")
+    weighted = weigh_sales(data)
+    subprime = build_subprime(data, weighted=weighted)
+    stored = prime.fit_parameters(weighted.where(~is_live(day)), lambdas)
     live = subprime.where(is_live(day)).withColumns(period_of(day))
     return prime.apply_prime(live.select(*PERIOD, *subprime.columns), stored, PERIOD)

@@ -12,13 +12,12 @@ from shelfcast.functions.calendar import PERIOD, is_live, period_of
 from shelfcast.models import seasonal
 from shelfcast.operators import quality, scoring, series
 from shelfcast.operators.series import KEY_COLUMNS, SERIES_ID
-from shelfcast.queries.scaling import prime_features, scaled_sales
+from shelfcast.queries.inputs import FIRST_LIVE_BIWEEK, scaled_sales
+from shelfcast.queries.scaling import prime_features
 from shelfcast.runtime import materialize, scratch_folder
 from shelfcast.sources.tables import read_rules, read_table, stream_table
 from shelfcast.streaming.uploads import keep_series_means
 
-FIRST_LIVE_BIWEEK = Biweek.containing(FIRST_LIVE_DAY)
-
 # The seasonal model that is replayed when none is given.
 STANDARD_MODEL = {
     "beta_hmv": 0.9,
