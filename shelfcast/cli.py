@@ -55,7 +55,8 @@ class Commands:
         return Biweek(self.args.year, self.args.biweek)
 
     def _settings(self) -> EnsembleSettings:
-        return EnsembleSettings().with_trees(n_estimators=self.args.trees, max_depth=self.args.depth)
+        size = {"n_estimators": self.args.trees, "max_depth": self.args.depth}
+        return EnsembleSettings().with_trees(**size)
 
     def bootstrap(self) -> None:
         """Train the first models on the history. Resumes where an earlier run stopped."""

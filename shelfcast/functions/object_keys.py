@@ -21,7 +21,8 @@ _DAY_STARTS, _DAY_LENGTH = len(f"{DAILY_FOLDER}/") + 1, len("YYYY/MM/DD")
 
 def daily_prefix(day: Column) -> Column:
     """``raw/daily/YYYY/MM/DD/``."""
-    return F.concat(F.lit(f"{DAILY_FOLDER}/"), F.translate(day.cast("string"), "-", "/"), F.lit("/"))
+    folders = F.translate(day.cast("string"), "-", "/")
+    return F.concat(F.lit(f"{DAILY_FOLDER}/"), folders, F.lit("/"))
 
 
 def daily_key(day: Column, dataset: Column) -> Column:

@@ -14,6 +14,7 @@ from shelfcast.config import BOXCOX_MEASURES, MOVING_AVERAGE_DAYS
 from shelfcast.functions.boxcox import boxcox
 from shelfcast.functions.values import weight_of
 from shelfcast.operators.boxcox_fit import fit_lambdas
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.subprime import holiday_applies
 from shelfcast.runtime import materialize
 
@@ -86,7 +87,7 @@ def fit_parameters(subprime: DataFrame, lambdas: Lambdas | None = None) -> Prime
 def to_prime(subprime: DataFrame, parameters: PrimeParameters) -> DataFrame:
     """Transform the rows that ``parameters`` were fitted on."""
     rows = to_boxcox_scale(subprime, parameters.lambdas)
-    rows = rows.join(parameters.effects, "description", "left")
+    rows = lookup_join(rows, parameters.effects, ["description"])
     return rows.select(_prime_columns(subprime, F.col("hmv")))
 
 
@@ -109,6 +110,6 @@ def apply_prime(
     rows = to_boxcox_scale(subprime, parameters.lambdas)
     stored = parameters.effects.select("description", F.struct("hmv").alias("stored"))
     estimated = materialize(holiday_effects(rows, by, MOVING_AVERAGE_DAYS).drop("n_dates"))
-    rows = rows.join(stored, "description", "left").join(estimated, [*by, "description"], "left")
+    rows = lookup_join(lookup_join(rows, stored, ["description"]), estimated, [*by, "description"])
     effect = F.when(F.col("stored").isNotNull(), F.col("stored.hmv")).otherwise(F.col("hmv"))
     return rows.select(_prime_columns(subprime, effect))

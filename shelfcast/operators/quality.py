@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import HOLIDAY_TYPE_COLUMNS, STORE_TYPE_COLUMNS
 from shelfcast.functions import calendar, object_keys
 from shelfcast.functions.values import family_code, flag
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.subprime import (
     attach_holidays,
     attach_stores,
@@ -27,14 +28,18 @@ def _count(rows: DataFrame, *keys: str, name: str = "n_rows") -> DataFrame:
 def distinct_bookings(sales: DataFrame) -> DataFrame:
     """Each distinct row with its ``copies`` and the ``bookings`` of its day, store and family.
 
-    A window would gather all bookings of a place in one task. They are counted instead, and only
-    the places booked more than once are joined back.
+    Nearly every such place has a single row, which is passed on as it is. Only the rows of the
+    other places are compared, and counted rather than windowed, since one of them may be huge.
     """
     place = ["date", "store_nbr", "family"]
-    rows = materialize(_count(sales, *sales.columns, name="copies"))
-    repeated = materialize(_count(rows, *place, name="bookings").where(F.col("bookings") > 1))
-    bookings = F.coalesce("bookings", F.lit(1)).alias("bookings")
-    return rows.join(repeated, place, "left").select(*rows.columns, bookings)
+    crowded = materialize(_count(sales, *place).where(F.col("n_rows") > 1).select(place))
+    alone = lookup_join(sales, crowded, place, "left_anti")
+    alone = alone.withColumns(dict.fromkeys(("copies", "bookings"), F.lit(1).cast("long")))
+
+    repeated = lookup_join(sales, crowded, place, "left_semi")
+    distinct = materialize(_count(repeated, *sales.columns, name="copies"))
+    shared = lookup_join(distinct, _count(distinct, *place, name="bookings"), place)
+    return alone.unionByName(shared).select(*sales.columns, "copies", "bookings")
 
 
 def _issues(rows: DataFrame, **values: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.config import HOLIDAY_FLAGS, HOLIDAY_TYPE_COLUMNS, STORE_TYPE_COLUMNS
 from shelfcast.functions.values import flag
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.medians import exact_medians
 from shelfcast.operators.oil import oil_by_sales_day
 from shelfcast.runtime import materialize
@@ -21,7 +22,7 @@ from shelfcast.sources.tables import RetailData
 def attach_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add ``city``, ``state``, ``store_type``, ``cluster`` and the ``known_store`` flag."""
     known = stores.withColumnRenamed("type", "store_type").withColumn("known_store", F.lit(True))
-    joined = rows.join(known, "store_nbr", "left")
+    joined = lookup_join(rows, known, ["store_nbr"])
     return joined.withColumn("known_store", flag(F.col("known_store")))
 
 
@@ -43,7 +44,7 @@ def attach_holidays(rows: DataFrame, holidays: DataFrame, by: Sequence[str] = ()
         "rgnl_holiday": flag((locale == "Regional") & (place == F.col("state"))),
         "lcl_holiday": flag((locale == "Local") & (place == F.col("city"))),
     }
-    return rows.join(typed, [*by, "date"], "left").withColumns(flags).drop("locale", "locale_name")
+    return lookup_join(rows, typed, [*by, "date"]).withColumns(flags).drop("locale", "locale_name")
 
 
 def holiday_applies() -> Column:
@@ -68,7 +69,7 @@ def attach_transactions(
 ) -> DataFrame:
     """Pair rows with each till count of their day and store. ``reported`` is null without one."""
     reported = transactions.withColumn("reported", F.lit(True))
-    return rows.join(reported, [*by, "date", "store_nbr"], "left")
+    return lookup_join(rows, reported, [*by, "date", "store_nbr"])
 
 
 def impute_transactions(rows: DataFrame, median: Column) -> DataFrame:
@@ -100,14 +101,14 @@ def weigh_sales(data: RetailData, by: Sequence[str] = ()) -> DataFrame:
     """
     store_day = [*by, "date", "store_nbr"]
     tills = data.transactions.groupBy(*store_day).agg(F.count("*").alias("weight"))
-    return (
-        data.train.join(materialize(tills.where(F.col("weight") > 1)), store_day, "left")
-        .join(data.holidays_events.select(*by, "date", "description"), [*by, "date"], "left")
-        .withColumn("weight", F.coalesce("weight", F.lit(1)))
-    )
+    rows = lookup_join(data.train, materialize(tills.where(F.col("weight") > 1)), store_day)
+    rows = lookup_join(rows, data.holidays_events.select(*by, "date", "description"), [*by, "date"])
+    return rows.withColumn("weight", F.coalesce("weight", F.lit(1)))
 
 
-def _attach_medians(rows: DataFrame, counts: Mapping[str, DataFrame], by: Sequence[str]):
+def _attach_medians(
+    rows: DataFrame, counts: Mapping[str, DataFrame], by: Sequence[str]
+) -> DataFrame:
     """Add the struct ``medians``, with a field for each of the ``counts``."""
     fields = (F.col(f"median_{name}").alias(name) for name in counts)
     medians = exact_medians(counts, by).select(*by, F.struct(*fields).alias("medians"))

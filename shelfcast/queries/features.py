@@ -35,7 +35,8 @@ def subprime_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with the city, state, type and cluster of their store, if it is known."""
     rows = subprime.attach_stores(_sales(spark, data_dir), read_table(spark, data_dir, "stores"))
-    return rows.select(*schemas.SALES.names, "city", "state", "store_type", "cluster", "known_store")
+    attributes = ("city", "state", "store_type", "cluster", "known_store")
+    return rows.select(*schemas.SALES.names, *attributes)
 
 
 def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def txn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oil_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sales row's oil price regime and low and high price, with gaps filled from later days."""
+    """Each sales row's oil price regime and low and high price, gaps filled from later days."""
     sales = _sales(spark, data_dir)
     days = oil.oil_by_sales_day(sales, read_table(spark, data_dir, "oil_prices"))
     return subprime.attach_days(sales, days).select("id", "date", *config.OIL_FEATURES)

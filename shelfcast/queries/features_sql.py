@@ -71,10 +71,12 @@ joined AS (
     LEFT JOIN holidays_in h USING (batch, date)
 ),
 promotion_medians AS (
-    SELECT batch, median(onpromotion) AS usual_promotion FROM joined WHERE onpromotion > 0 GROUP BY 1
+    SELECT batch, median(onpromotion) AS usual_promotion
+    FROM joined WHERE onpromotion > 0 GROUP BY 1
 ),
 till_medians AS (
-    SELECT batch, median(transactions) AS usual_tills FROM tills_in WHERE transactions > 0 GROUP BY 1
+    SELECT batch, median(transactions) AS usual_tills
+    FROM tills_in WHERE transactions > 0 GROUP BY 1
 ),
 subprime AS (
     SELECT batch, date, store_nbr, family, city, state, cluster, description, sales,

@@ -64,7 +64,8 @@ _TYPED_LINES = " UNION ALL BY NAME ".join(
 
 UPLOADED_LINES = f"""
 keyed_files AS (
-    SELECT *, {DAILY_FILE_DAY} AS folder_date, replace(substr(object_key, 22), '.csv', '') AS dataset,
+    SELECT *, {DAILY_FILE_DAY} AS folder_date,
+           replace(substr(object_key, 22), '.csv', '') AS dataset,
            row_number() OVER (
                PARTITION BY feed_id, object_key ORDER BY uploaded_at DESC, file_id DESC
            ) AS age
@@ -80,7 +81,7 @@ split_lines AS MATERIALIZED (
     SELECT *, (length(line) - length(replace(line, '"', ''))) % 2 = 0 AS quotes_closed,
            list_transform(
                regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1),
-               lambda f: nullif(CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+               lambda f: nullif(if(f[1] = '"', replace(f[2:-2], '""', '"'), f), '')
            ) AS fields
     FROM raw_lines WHERE line <> ''
 ),
@@ -129,7 +130,7 @@ WITH counts AS (
     ) GROUP BY ALL
 ),
 days AS (
-    SELECT CAST(unnest(generate_series(DATE '2017-07-01', max(date), INTERVAL 1 DAY)) AS DATE) AS date
+    SELECT unnest(generate_series(DATE '2017-07-01', max(date), INTERVAL 1 DAY))::DATE AS date
     FROM daily_sales
 ),
 files AS (
@@ -186,7 +187,8 @@ counted AS (
 SELECT date, n_rows, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week,
        strftime(date, 'raw/daily/%Y/%m/%d/') AS daily_prefix, {period("live")},
        {first_day("live")} AS biweek_start, {last_day("live")} AS biweek_end,
-       {label("live")} AS job_label, year(live) || '/BW-' || {biweek("live")} || '/' AS biweek_prefix
+       {label("live")} AS job_label,
+       year(live) || '/BW-' || {biweek("live")} || '/' AS biweek_prefix
 FROM counted
 """
 

@@ -96,7 +96,9 @@ days AS (
 ),
 required AS (
     SELECT *, strftime(date, 'raw/daily/%Y/%m/%d/') || dataset || '.csv' AS object_key
-    FROM (SELECT *, unnest(['holidays_events', 'oil', 'train', 'transactions']) AS dataset FROM days)
+    FROM (
+        SELECT *, unnest(['holidays_events', 'oil', 'train', 'transactions']) AS dataset FROM days
+    )
 )
 SELECT * FROM required ANTI JOIN object_events USING (environment, object_key)
 """
@@ -135,7 +137,8 @@ batches AS (
     FROM markers GROUP BY ALL
 )
 SELECT environment, batch, len(done)::INTEGER AS stages_done,
-       (SELECT arg_min(stage, place) FROM stages WHERE NOT list_contains(done, place)) AS next_stage,
+       (SELECT arg_min(stage, place) FROM stages WHERE NOT list_contains(done, place))
+           AS next_stage,
        last_marked_at
 FROM batches
 """

@@ -8,6 +8,7 @@ from shelfcast.functions.boxcox import boxcox, inverse_boxcox
 from shelfcast.functions.calendar import PERIOD, batch_end, batch_label, is_live, period_of
 from shelfcast.operators import boxcox_fit as fitting
 from shelfcast.operators import prime
+from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.prime import Lambdas
 from shelfcast.operators.subprime import build_subprime, weigh_sales
 from shelfcast.queries.inputs import STANDARD_LAMBDAS, scaled_sales
@@ -76,7 +77,7 @@ def rolling_mean_15(spark: SparkSession, data_dir: str) -> DataFrame:
 def hmv_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far sales on each named holiday lie from their moving average, also stored as JSON."""
     holidays = read_table(spark, data_dir, "holidays_events")
-    rows = scaled_sales(spark, data_dir).join(holidays, "date", "left")
+    rows = lookup_join(scaled_sales(spark, data_dir), holidays, ["date"])
     effects = materialize(prime.holiday_effects(rows))
     parameters.save_effects(effects, scratch_folder(spark, "effects"))
     return effects

@@ -22,7 +22,8 @@ def _effects(rows: str, min_days: int = 1) -> str:
 
 
 def _hmv(effect: str) -> str:
-    return f"if(description IS NULL, 0, {effect} * greatest(ntl_holiday, rgnl_holiday, lcl_holiday))"
+    applies = "greatest(ntl_holiday, rgnl_holiday, lcl_holiday)"
+    return f"if(description IS NULL, 0, {effect} * {applies})"
 
 
 _SCALED = f"""{SUBPRIME},
@@ -94,7 +95,7 @@ FROM daily_sales
 
 ROLLING_MEAN_15 = """
 SELECT *, avg(mean_sales) OVER recent AS ma15_fit,
-       CASE WHEN count(mean_sales) OVER recent = 15 THEN avg(mean_sales) OVER recent END AS ma15_apply
+       if(count(mean_sales) OVER recent = 15, avg(mean_sales) OVER recent, NULL) AS ma15_apply
 FROM (SELECT date, count(*) AS n_rows, avg(sales) AS mean_sales FROM daily_sales GROUP BY date)
 WINDOW recent AS (ORDER BY date ROWS 14 PRECEDING)
 """

@@ -114,7 +114,8 @@ def series_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = scaled_sales(spark, data_dir).where(day >= F.lit(FIRST_LIVE_DAY - timedelta(days=7)))
     actuals = series.sales_series(recent, read_rules(spark, data_dir))
     days = actuals.withColumn("predicted_mean", series.week_earlier())
-    days = days.where(is_live(day) & F.col("predicted_mean").isNotNull()).withColumns(period_of(day))
+    days = days.where(is_live(day) & F.col("predicted_mean").isNotNull())
+    days = days.withColumns(period_of(day))
     return scoring.series_errors(days, PERIOD, rmse_boxcox="predicted_mean")
 
 

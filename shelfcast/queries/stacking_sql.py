@@ -49,7 +49,8 @@ FEATURE_ALIGN = f"""
 WITH {_LEVELS},
 saved AS ({_manifest("date < DATE '2017-07-01'")}),
 encoded AS (
-    SELECT place, coalesce(string_agg(position::VARCHAR, ',' ORDER BY position), '') AS hot_positions,
+    SELECT place,
+           coalesce(string_agg(position::VARCHAR, ',' ORDER BY position), '') AS hot_positions,
            (count(level) - count(position))::INTEGER AS n_unseen
     FROM levels LEFT JOIN saved USING (source_column, level)
     WHERE date >= DATE '2017-07-01' GROUP BY place

@@ -45,12 +45,17 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise PipelineError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+        folder = context.getCheckpointDir()
     return Location(spark, folder)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Make ``checkpoint()`` write to the shared folder, unless it has a folder already."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark).path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
     folder = TemporaryFolder.inside(shared_folder(spark), f"shelfcast-{purpose}")
@@ -61,9 +66,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder and return a scan of it.
 
-    The table survives the loss of executors. Spark also learns its true size, so a join
-    broadcasts it only while it is under ``spark.sql.autoBroadcastJoinThreshold``. Beyond that
-    both sides are shuffled afresh, the shape in which adaptive execution splits hot keys.
+    The table survives the loss of executors. Spark also learns its true size, so a join can
+    decide whether to broadcast it before the other side is shuffled.
     """
     table = scratch_folder(frame.sparkSession, "table") / "rows"
     table.write_parquet(frame, *partition_by)
@@ -81,12 +85,38 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's size of ``frame``, which for a stored table comes from its files."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a join to broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread heavy work over: the shuffle width, and at least every core."""
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A frame of a few records held in memory. Absent fields are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

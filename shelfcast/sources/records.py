@@ -4,6 +4,7 @@ All three only grow, and have the schemas of the input tables ``job_log``, ``mod
 ``metric_points``, so the reports and streams in this package read them as they are.
 """
 
+import threading
 import time
 import uuid
 from collections.abc import Mapping
@@ -40,14 +41,19 @@ class JobRun:
 
 
 class Records:
+    """The three tables of one environment."""
+
     def __init__(self, root: Location, environment: str):
         self.root = root
         self.environment = environment
+        # Spark jobs that append to one folder at the same time share a staging area.
+        self._appending = threading.Lock()
 
     def _append(self, table: str, *rows: Mapping) -> None:
         rows = [{"environment": self.environment, **row} for row in rows]
         frame = small_frame(self.root.spark, rows, schemas.TABLES[table])
-        frame.coalesce(1).write.mode("append").parquet((self.root / f"{table}.parquet").path)
+        with self._appending:
+            frame.coalesce(1).write.mode("append").parquet((self.root / f"{table}.parquet").path)
 
     def _read(self, table: str) -> DataFrame:
         location, schema = self.root / f"{table}.parquet", schemas.TABLES[table]
@@ -57,7 +63,8 @@ class Records:
 
     def log(self, run: JobRun, entries: Mapping[str, Mapping]) -> None:
         """Append an entry per job type. They share the run's id and one completion time."""
-        shared = {"job_id": run.job_id, "biweek": run.batch.label, "complete_timestamp": str(_now())}
+        ended = str(_now())
+        shared = {"job_id": run.job_id, "biweek": run.batch.label, "complete_timestamp": ended}
         self._append("job_log", *({**shared, "job_type": t, **more} for t, more in entries.items()))
 
     def job_log(self) -> DataFrame:

@@ -17,6 +17,14 @@ from shelfcast.config import MARKER_FILE
 from shelfcast.runtime import small_frame, staged
 from shelfcast.sources.files import Location, TemporaryFolder
 
+# Settings for a stream whose state grows with its input.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _PART = "part"
 
 
@@ -92,7 +100,9 @@ def merge_stream(
     return _stored(folder, schema)
 
 
-def upsert_stream(rows: DataFrame, folder: Location, keys: Sequence[str], part: Column) -> DataFrame:
+def upsert_stream(
+    rows: DataFrame, folder: Location, keys: Sequence[str], part: Column
+) -> DataFrame:
     """Keep the latest row of each key of a streaming aggregation."""
 
     def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:

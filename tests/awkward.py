@@ -223,9 +223,10 @@ def _logs() -> dict:
         "",
         None,
     ]
+    of_first_model = ("2017-BW-24", None, "m1", None, None)
     entries = [
-        (f"e{n}", "prod", "eval", f"2018-01-01 00:00:{n:02}", "2017-BW-24", None, "m1", *[None] * 2, r)
-        for n, r in enumerate(results)
+        (f"e{n}", "prod", "eval", f"2018-01-01 00:00:{n:02}", *of_first_model, text)
+        for n, text in enumerate(results)
     ]
     tied, score, huge = "2018-03-11 02:30:00.000001", '{"rmsle": 0.25}', Decimal("9" * 16 + ".99")
     entries += [
@@ -234,7 +235,7 @@ def _logs() -> dict:
         ("e", "dev", "eval", tied, "2018-BW-5", None, "m1", None, None, score),
         ("e", "qa", "eval", tied, "2018-BW-5", None, None, None, None, score),
         ("m1", "prod", "fit", "2017-07-01 00:00:00", "2017-BW-1", None, None, "p", "{", None),
-        ("m1", "prod", "fit", "2017-07-01 00:00:00.500000", "historical", huge, None, "p", None, None),
+        ("m1", "prod", "fit", "2017-07-01 00:00:00.500000", "historical", huge, None, "p"),
         ("m3", "dev", "fit", "2017-07-01 00:00:00", "historical", huge, None, "p", None, None),
     ]
     noon, minute = datetime(2018, 3, 11, 2), timedelta(minutes=1)

@@ -44,7 +44,8 @@ def best_seasonal_loglik(sales: np.ndarray, regressors: np.ndarray, points: int
     """The highest conditional log-likelihood over an even grid of both thetas."""
     axis = np.linspace(-0.99, 0.99, points)
     theta, seasonal = (grid.reshape(-1, 1) for grid in np.meshgrid(axis, axis))
-    columns = np.column_stack([np.ones(len(sales) - 8), differenced(regressors), differenced(sales)])
+    changes = differenced(np.column_stack([regressors, sales]))
+    columns = np.column_stack([np.ones(len(changes)), changes])
     e = [np.zeros((len(theta), columns.shape[1]))] * 8
     for row in columns:
         e.append(row - theta * e[-1] - seasonal * e[-7] - theta * seasonal * e[-8])

@@ -88,7 +88,8 @@ def test_column_expressions_agree_with_biweek_objects(spark):
     )
     for value, label, length, payload, start, prefix in rows.collect():
         biweek = Biweek.containing(value)
-        assert (label, start, length) == (biweek.label, biweek.start, biweek.end.day - start.day + 1)
+        assert (label, start) == (biweek.label, biweek.start)
+        assert length == biweek.end.day - start.day + 1
         assert payload == json.dumps(biweek.payload(value), separators=(",", ":"))
         assert f"biweekly/{prefix}" == f"{biweek.folder}/"
 

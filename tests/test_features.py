@@ -23,7 +23,8 @@ def july(day: int) -> date:
 
 def retail_data(spark, **rows) -> RetailData:
     datasets = schemas.DATASETS.items()
-    return RetailData(**{name: frame(spark, schema, rows.get(name, ())) for name, schema in datasets})
+    frames = {name: frame(spark, schema, rows.get(name, ())) for name, schema in datasets}
+    return RetailData(**frames)
 
 
 def test_exact_medians_match_brute_force(spark):
@@ -91,10 +92,14 @@ def test_repeated_holidays_and_till_counts_multiply_rows_and_weigh_on_the_median
         "sales", "onpromotion", "transactions", "holiday_type_transferred_holiday"
     )
     first_day = [(1.0, 9.0, tills, moved) for tills in (10.0, 30.0) for moved in (0, 1)]
-    assert bag(rows) == bag([*first_day, (2.0, 1.0, 20.0, 0), (3.0, 2.0, 0.0, 0), (4.0, 9.0, 0.0, 0)])
+    later_days = [(2.0, 1.0, 20.0, 0), (3.0, 2.0, 0.0, 0), (4.0, 9.0, 0.0, 0)]
+    assert bag(rows) == bag(first_day + later_days)
 
 
-_ROWS = "date date, description string, sales double, ntl_holiday int, rgnl_holiday int, lcl_holiday int"
+_ROWS = (
+    "date date, description string, sales double, "
+    "ntl_holiday int, rgnl_holiday int, lcl_holiday int"
+)
 
 # With lambda 1 the transform only shifts the values, which leaves effects in units.
 _SHIFT_ONLY = {"sales": 1.0}

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.cli import STREAMS
 from shelfcast.queries import ingest_sql, operations_sql, series_sql
+from shelfcast.schemas import SALES
 from shelfcast.sources.files import Location
 from shelfcast.sources.tables import read_rules, stream_table
 from shelfcast.streaming.arrivals import keep_job_queue
@@ -42,7 +43,7 @@ def test_shuffled_deliveries_with_restarts_give_the_batch_result(
 
 
 def sales_upload(file_id: int, feed: int, hour: int, *ids: int) -> tuple:
-    lines = ["id,date,store_nbr,family,sales,onpromotion", *(f"{n},2017-07-01,1,A,1,0" for n in ids)]
+    lines = [",".join(SALES.names), *(f"{n},2017-07-01,1,A,1,0" for n in ids)]
     key = "raw/daily/2017/07/01/train.csv"
     return file_id, feed, key, datetime(2017, 7, 2, hour), "\n".join(lines)
 
