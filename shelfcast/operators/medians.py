@@ -41,7 +41,8 @@ def exact_medians(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> Da
         positive_counts(tables, by)
         .groupBy(*group, "value")
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("block", F.shiftright("value", _BLOCK_BITS))
+        # A nullable key would get a filter on one side of the join, and with it a second scan.
+        .withColumn("block", F.coalesce(F.shiftright("value", _BLOCK_BITS), F.lit(0)))
     )
     whole_group = Window.partitionBy(*group)
     blocks = (

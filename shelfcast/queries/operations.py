@@ -82,6 +82,11 @@ def registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_registry(writes, scratch_folder(spark, "registry"))
 
 
+def registry_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's current pointer, worked out from all writes, to check or rebuild a registry."""
+    return job_reports.current_pointers(read_table(spark, data_dir, "model_updates"))
+
+
 def eval_results_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged evaluations as one row per family, store and ensemble score."""
     return job_reports.flatten_results(read_table(spark, data_dir, "job_log"))
@@ -99,6 +104,11 @@ def stream_metric_rollup_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_metric_rollup(points, scratch_folder(spark, "metrics"))
 
 
+def metric_rollup_5m(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute maxima of all published errors in one batch, to backfill a dashboard."""
+    return metrics.five_minute_maxima(read_table(spark, data_dir, "metric_points"))
+
+
 def metric_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each environment's latest published error and the maximum of its five minutes."""
     return metrics.latest_readings(read_table(spark, data_dir, "metric_points"))

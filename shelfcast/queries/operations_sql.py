@@ -174,7 +174,7 @@ SELECT job_type, biweek, count(*) AS n_runs, count(DISTINCT environment) AS n_en
 FROM (SELECT DISTINCT * FROM job_log) GROUP BY ALL
 """
 
-REGISTRY_UPSERT = """
+REGISTRY_CURRENT = REGISTRY_UPSERT = """
 SELECT environment, model, update_id, model_job_id, biweek, path, updated_at FROM model_updates
 QUALIFY row_number() OVER (
     PARTITION BY environment, model ORDER BY updated_at DESC, update_id DESC
@@ -234,7 +234,7 @@ _READINGS = """(
     FROM metric_points WHERE metric_value IS NOT NULL
 )"""
 
-STREAM_METRIC_ROLLUP_5M = f"""
+METRIC_ROLLUP_5M = STREAM_METRIC_ROLLUP_5M = f"""
 SELECT environment, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
        count(*) AS n_points, max(metric_value) AS max_value
 FROM {_READINGS} GROUP BY ALL

@@ -8,6 +8,8 @@ from shelfcast.sources.files import Location
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +17,8 @@ def spark():
         session_builder("shelfcast-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # The jobs are too short to repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
