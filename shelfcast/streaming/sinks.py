@@ -17,12 +17,14 @@ from shelfcast.config import MARKER_FILE
 from shelfcast.runtime import small_frame, staged
 from shelfcast.sources.files import Location, TemporaryFolder
 
-# Settings for a stream whose state grows with its input.
+# Settings for a stream whose state grows with its input. Micro-batches are few and large, so the
+# stores are closed after each instead of holding on to native memory once the stream has ended.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 _PART = "part"
