@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from shelfcast.batches import Biweek
 from shelfcast.errors import PipelineError
+from shelfcast.functions.calendar import is_one_of
 from shelfcast.models.boosting import Learner
 from shelfcast.models.ensemble import EnsembleSettings
 from shelfcast.plans import bootstrap, evaluation, preprocess, training
-from shelfcast.plans.cycle import FAILED, LiveCycle
+from shelfcast.plans.cycle import FAILED, LiveCycle, due_biweeks
 from shelfcast.runtime import session_builder
 from shelfcast.sources import landing, tables, uploads
 from shelfcast.sources.files import Location
@@ -71,10 +72,11 @@ class Commands:
             raise PipelineError(f"{failures} stages have failed; see {self.lake.cycle.root}")
 
     def preprocess(self) -> None:
-        """Build the subprime table of a payload's biweek, or of all waiting biweeks."""
+        """Build the subprime table of a payload's biweek, or of all complete biweeks."""
         files, stores = uploads.live_uploads(self._table("daily_files")), self._table("stores")
         if self.args.payload is None:
-            preprocess.preprocess_backlog(self.lake, files, stores)
+            complete = files.where(is_one_of(due_biweeks(files)))
+            preprocess.preprocess_backlog(self.lake, complete, stores)
         else:
             preprocess.preprocess_biweek(self.lake, files, stores, self.args.payload)
 
@@ -98,12 +100,16 @@ class Commands:
 
     def export_days(self) -> None:
         """Fill the daily landing folders below the storage from the sales export."""
-        landing.export_days(tables.read_retail_data(self.spark, self.args.input), self.lake.root)
+        data = tables.read_retail_data(self.spark, self.args.input)
+        report = landing.export_days(data, self.lake.root)
+        unsold = report.where((report.status == landing.NO_SALES) & (report.dataset == "train"))
+        for row in unsold.select("date").collect():
+            log.error("%s has no sales and got no files", row.date)
 
     def audit(self) -> None:
         """Check every upload and store its status, and its bad lines in quarantine."""
         folder = self.lake.root / "audit"
-        report = uploads.audit_uploads(self._table("daily_files"), folder / "quarantine")
+        report = uploads.audit_uploads(self._table("daily_files"), folder)
         (folder / "files").write_parquet(report)
 
     def stream(self) -> None:

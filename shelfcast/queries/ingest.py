@@ -32,8 +32,8 @@ def daily_side_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload counts and how many of its lines are bad. Those are quarantined."""
-    quarantine = scratch_folder(spark, "audit") / "quarantine"
-    return uploads.audit_uploads(read_table(spark, data_dir, "daily_files"), quarantine)
+    files = read_table(spark, data_dir, "daily_files")
+    return uploads.audit_uploads(files, scratch_folder(spark, "audit"))
 
 
 def stream_daily_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

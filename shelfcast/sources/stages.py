@@ -40,10 +40,17 @@ class Stage:
     def is_complete(self, batch: Batch) -> bool:
         return (self.folder(batch) / MARKER_FILE).exists()
 
+    def skips(self, batch: Batch) -> bool:
+        """Whether a job can leave the batch as it is, which is logged."""
+        finished = self.is_complete(batch)
+        if finished:
+            log.info("%s is complete and left as it is", self.folder(batch))
+        return finished
+
     def mark_complete(self, batch: Batch) -> None:
         (self.folder(batch) / MARKER_FILE).touch()
 
-    def completed(self, batch: Batch) -> Location:
+    def require(self, batch: Batch) -> Location:
         """The folder of a batch that must be finished."""
         if not self.is_complete(batch):
             raise MissingInput(f"{batch.label} is not complete in {self.root}")
@@ -105,7 +112,7 @@ class BiweekTable(Stage):
 
     def read(self, batch: Batch) -> DataFrame:
         """One finished batch. No other folder is listed or opened."""
-        self.completed(batch)
+        self.require(batch)
         if batch == HISTORY:
             return self.piece(batch).read_parquet(self.schema)
         return self._scan([batch])

@@ -43,6 +43,11 @@ def test_streams_and_the_audit_store_their_tables(spark, run, folder):
         assert spark.read.parquet(f"{folder}/{table}").count() > 0
 
 
+def test_preprocessing_without_a_payload_leaves_an_incomplete_biweek_open(run, folder):
+    assert run("preprocess") == 0
+    assert [biweek.number for biweek in Lake(folder).subprime.completed_biweeks()] == [13, 14, 15]
+
+
 def test_a_bad_payload_ends_with_an_error(run, caplog):
     assert run("preprocess", "--payload", '{"year": "2017"}') == 1
     assert "the payload lacks date" in caplog.text
