@@ -1,4 +1,4 @@
-"""Medians of positive counts, which stand in for unusable counts."""
+"""Medians of positive counts, which stand in for unusable counts, and other quantiles."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -11,6 +11,8 @@ from shelfcast.functions.values import weight_of
 # A positive 32-bit count is ranked by its upper 15 bits and then by its lower 16 bits.
 _BLOCK_BITS = 16
 
+_SKETCHES_PER_TASK = 1000
+
 
 def positive_counts(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """The positive values of several columns as ``(*by, measure, value, weight)``.
@@ -71,15 +73,46 @@ def exact_medians(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> Da
     )
 
 
+def approximate_quantiles(
+    rows: DataFrame, measures: Sequence[str], shares: Sequence[float], rank_error: float
+) -> DataFrame:
+    """``(measure, n, quantiles)`` of the non-null values; no row for a measure without any.
+
+    No task merges the sketches of all partitions. Groups of partitions are each boiled down to
+    evenly spaced points, and the quantiles are those of the points, weighted by their group's
+    size. The sketches and the spacing each use less than half of ``rank_error``.
+    """
+    n_points, accuracy = round(2 / rank_error), round(4 / rank_error)
+    spacing = F.expr(f"array({', '.join(f'{(i + 0.5) / n_points}D' for i in range(n_points))})")
+    summaries = (
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("size"),
+            F.percentile_approx(F.col(name).cast("double"), spacing, accuracy).alias("points"),
+        )
+        for name in measures
+    )
+    return (
+        rows.withColumn("origin", F.floor(F.spark_partition_id() / _SKETCHES_PER_TASK))
+        .groupBy("origin")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .select("measure", "size", F.posexplode("points").alias("index", "point"))
+        .groupBy("measure")
+        .agg(
+            F.sum(F.when(F.col("index") == 0, F.col("size"))).alias("n"),
+            F.percentile("point", list(shares), F.col("size")).alias("quantiles"),
+        )
+    )
+
+
 def approximate_medians(tables: Mapping[str, DataFrame], rank_error: float = 0.001) -> DataFrame:
-    """``(measure, n, approx_median)`` of the positive values, from one mergeable sketch each."""
-    # The sketch is asked for a quarter of the error, which leaves room for rounding of ranks.
-    accuracy = round(4 / rank_error)
+    """``(measure, n, approx_median)`` of the positive values of each measure."""
     parts = (
-        frame.where(F.col(measure) > 0).agg(
+        approximate_quantiles(frame.where(F.col(measure) > 0), [measure], [0.5], rank_error).agg(
             F.lit(measure).alias("measure"),
-            F.count("*").alias("n"),
-            F.percentile_approx(measure, 0.5, accuracy).cast("double").alias("approx_median"),
+            F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+            F.max(F.get("quantiles", 0)).alias("approx_median"),
         )
         for measure, frame in tables.items()
     )

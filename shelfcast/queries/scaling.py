@@ -1,6 +1,6 @@
 """Queries for the Box-Cox scale, the holiday effects and the prime table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.config import MOVING_AVERAGE_DAYS
@@ -12,9 +12,9 @@ from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.prime import Lambdas
 from shelfcast.operators.subprime import build_subprime, weigh_sales
 from shelfcast.queries.inputs import STANDARD_LAMBDAS, scaled_sales
-from shelfcast.runtime import materialize, scratch_folder, small_frame
+from shelfcast.runtime import materialize, run_all, scratch_folder, small_frame
 from shelfcast.sources import parameters
-from shelfcast.sources.tables import read_retail_data, read_table
+from shelfcast.sources.tables import RetailData, read_retail_data, read_table
 
 
 def _raw_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +83,23 @@ def hmv_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects
 
 
+def _subprime_and_parameters(
+    data: RetailData, lambdas: Lambdas, fitted_on: Column
+) -> tuple[DataFrame, prime.PrimeParameters]:
+    weighted = weigh_sales(data)
+    subprime, fitted = run_all(
+        lambda: build_subprime(data, weighted=weighted),
+        lambda: prime.fit_parameters(weighted.where(fitted_on), lambdas),
+    )
+    return subprime, fitted
+
+
 def prime_features(
     spark: SparkSession, data_dir: str, lambdas: Lambdas = STANDARD_LAMBDAS
 ) -> DataFrame:
     """The subprime rows on the Box-Cox scale, with holiday effects fitted on the same rows."""
     data = read_retail_data(spark, data_dir)
-    weighted = weigh_sales(data)
-    subprime = build_subprime(data, weighted=weighted)
-    return prime.to_prime(subprime, prime.fit_parameters(weighted, lambdas))
+    return prime.to_prime(*_subprime_and_parameters(data, lambdas, fitted_on=F.lit(True)))
 
 
 def prime_apply(
@@ -98,8 +107,6 @@ def prime_apply(
 ) -> DataFrame:
     """Each live biweek transformed with the history's parameters, as it is when being served."""
     data, day = read_retail_data(spark, data_dir), F.col("date")
-    weighted = weigh_sales(data)
-    subprime = build_subprime(data, weighted=weighted)
-    stored = prime.fit_parameters(weighted.where(~is_live(day)), lambdas)
+    subprime, stored = _subprime_and_parameters(data, lambdas, fitted_on=~is_live(day))
     live = subprime.where(is_live(day)).withColumns(period_of(day))
     return prime.apply_prime(live.select(*PERIOD, *subprime.columns), stored, PERIOD)

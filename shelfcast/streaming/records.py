@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.job_reports import ENTRY_KEY, POINTER_KEY, current_pointers, typed_entries
 from shelfcast.operators.metrics import five_minute_maxima
 from shelfcast.sources.files import Location
+from shelfcast.streaming.copies import drop_copies
 from shelfcast.streaming.sinks import append_stream, month_part, upsert_stream
 
 REGISTRY_PARTITIONS = 16
@@ -17,7 +18,7 @@ REGISTRY_PARTITIONS = 16
 
 def keep_job_log(entries: DataFrame, folder: Location) -> DataFrame:
     """Append each job entry once to a typed job log."""
-    return append_stream(typed_entries(entries.dropDuplicates(list(ENTRY_KEY))), folder)
+    return append_stream(typed_entries(drop_copies(entries, ENTRY_KEY)), folder)
 
 
 def keep_registry(writes: DataFrame, folder: Location) -> DataFrame:

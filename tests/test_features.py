@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from shelfcast import schemas
-from shelfcast.operators.medians import approximate_medians, exact_medians
+from shelfcast.operators.medians import approximate_medians, approximate_quantiles, exact_medians
 from shelfcast.operators.narrowing import measure_widths, narrow
 from shelfcast.operators.oil import oil_by_sales_day
 from shelfcast.operators.prime import PrimeParameters, apply_prime, fit_prime
@@ -60,6 +60,15 @@ def test_approximate_medians_keep_their_rank_error(spark, medium_dir):
         assert max((values < median).sum(), (values > median).sum()) <= 0.501 * n
 
 
+def test_quantiles_from_unequal_groups_of_partitions_keep_their_rank_error(spark, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.medians._SKETCHES_PER_TASK", 4)
+    # A value is its own rank. The groups hold 4/9, 4/9 and 1/9 of them.
+    rows, shares = spark.range(90_000, numPartitions=9), [0.0, 0.1, 0.5, 0.95]
+    found = approximate_quantiles(rows, ["id"], shares, 0.01).first()
+    assert found.n == 90_000
+    assert found.quantiles == pytest.approx([share * 90_000 for share in shares], abs=900)
+
+
 def test_oil_bands_and_gaps(spark):
     prices = {2: 71.5, 3: None, 4: 100.0, 6: 50.0, 7: 80.0}
     oil = frame(spark, schemas.OIL, ((july(day), price) for day, price in prices.items()))
