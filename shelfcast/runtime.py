@@ -3,7 +3,8 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ MAX_CONCURRENT_JOBS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def session_builder(app_name: str = "shelfcast") -> SparkSession.Builder:
     """A builder with the settings the jobs are designed for. Sizing is left to the cluster."""
@@ -45,7 +48,9 @@ def shared_folder(spark: SparkSession) -> Location:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise PipelineError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+        made = TemporaryFolder.inside(Location(spark, tempfile.gettempdir()), "shelfcast")
+        made.remove_on_exit()
+        context.setCheckpointDir(made.path)
         folder = context.getCheckpointDir()
     return Location(spark, folder)
 
@@ -56,21 +61,36 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark).path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders and tables that a block, or a decorated job, makes at its end."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder inside the shared one. It is removed when the application ends."""
+    """A new folder in the shared one, until its :func:`scratch_scope` or the application ends."""
     folder = TemporaryFolder.inside(shared_folder(spark), f"shelfcast-{purpose}")
-    folder.remove_on_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_on_exit()
     return folder
 
 
-def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(frame: DataFrame, apart_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder and return a scan of it.
 
     The table survives the loss of executors. Spark also learns its true size, so a join can
-    decide whether to broadcast it before the other side is shuffled.
+    decide whether to broadcast it before the other side is shuffled. With ``apart_by``, that holds
+    for the rows of each of the few values of this column.
     """
     table = scratch_folder(frame.sparkSession, "table") / "rows"
-    table.write_parquet(frame, *partition_by)
+    if apart_by:
+        table.write_parquet(frame, apart_by)
+        return table.read_apart(frame.schema, apart_by)
+    table.write_parquet(frame)
     return table.read_parquet(frame.schema)
 
 
@@ -126,8 +146,11 @@ def run_each(job: Callable[[Item], Result], items: Iterable[Item]) -> list[Resul
     """Submit independent Spark jobs side by side and return their results in order."""
     session = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Each thread gets its own copy of the caller's job group and tags.
-        running = [pool.submit(inheritable_thread_target(session)(job), item) for item in items]
+        # Each thread gets its own copy of the caller's job group, tags and scratch scope.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(session)(job), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

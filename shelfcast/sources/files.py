@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.errors import MissingInput
@@ -99,6 +101,19 @@ class Location:
         rows = self.spark.read.schema(schema).parquet(self.require().path)
         return rows if rows.columns == schema.names else rows.select(schema.names)
 
+    def read_apart(self, schema: StructType, column: str) -> DataFrame:
+        """A table partitioned by a few plain names, with a scan of its own for each.
+
+        Spark sizes a scan by all files below its path, whatever the partition filter. Here a
+        filter on ``column`` removes the other scans, so a small part is known to be small.
+        """
+        others = StructType([field for field in schema if field.name != column])
+        parts = [
+            (self / name).read_parquet(others).withColumn(column, F.lit(name.partition("=")[2]))
+            for name in self.glob(f"{column}=*")
+        ]
+        return reduce(DataFrame.union, parts or [self.read_parquet(schema)]).select(schema.names)
+
 
 class TemporaryFolder(Location):
     """A folder that this run made under a new name. Nothing else is ever removed."""
