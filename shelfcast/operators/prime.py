@@ -33,16 +33,20 @@ def to_boxcox_scale(rows: DataFrame, lambdas: Lambdas) -> DataFrame:
     return rows.withColumns({name: boxcox(F.col(name), lmbda) for name, lmbda in lambdas.items()})
 
 
-def moving_average(value: str, by: Sequence[str] = (), min_days: int = 1) -> Column:
-    """The mean over a day and the 14 rows before it, if at least ``min_days`` have a value.
+def moving_average(
+    value: str, by: Sequence[str] = (), min_days: int = 1, n_days: int = MOVING_AVERAGE_DAYS
+) -> Column:
+    """The mean over the last ``n_days`` rows up to a day, if at least ``min_days`` have a value.
 
     For frames with one row per day, whose size the calendar bounds.
     """
-    window = Window.partitionBy(*by).orderBy("date").rowsBetween(1 - MOVING_AVERAGE_DAYS, 0)
+    window = Window.partitionBy(*by).orderBy("date").rowsBetween(1 - n_days, 0)
     return F.when(F.count(value).over(window) >= min_days, F.avg(value).over(window))
 
 
-def holiday_effects(rows: DataFrame, by: Sequence[str] = (), min_days: int = 1) -> DataFrame:
+def holiday_effects(
+    rows: DataFrame, by: Sequence[str] = (), min_days: int = 1, n_days: int = MOVING_AVERAGE_DAYS
+) -> DataFrame:
     """``(*by, description, n_dates, hmv)`` from rows with date, description and sales.
 
     The rows, which may carry a ``weight``, are read once and reduced to sums per day and holiday
@@ -59,7 +63,7 @@ def holiday_effects(rows: DataFrame, by: Sequence[str] = (), min_days: int = 1)
     )
     deviation = F.col("holiday_mean") - F.col("baseline")
     return (
-        days.withColumn("baseline", moving_average("day_mean", by, min_days))
+        days.withColumn("baseline", moving_average("day_mean", by, min_days, n_days))
         .select(*by, "baseline", F.inline("holidays"))
         .groupBy(*by, "description")
         .agg(F.count(deviation).alias("n_dates"), F.avg(deviation).alias("hmv"))
@@ -99,17 +103,45 @@ def fit_prime(
     return to_prime(subprime, parameters), parameters
 
 
+def serving_effects(
+    rows: DataFrame, stored: DataFrame, by: Sequence[str], rolling_window: int, min_periods: int
+) -> DataFrame:
+    """Per holiday of new rows: its ``estimate`` from them, and its ``effect`` and ``source``.
+
+    A stored effect wins, even a null one.
+    """
+    known = stored.select("description", F.struct("hmv").alias("stored"))
+    is_stored, estimate = F.col("stored").isNotNull(), F.col("hmv")
+    source = F.when(is_stored, "stored").when(estimate.isNotNull(), "estimated").otherwise("none")
+    estimated = holiday_effects(rows, by, min_periods, rolling_window)
+    return lookup_join(estimated, known, ["description"]).select(
+        *by,
+        "description",
+        "n_dates",
+        estimate.alias("estimate"),
+        source.alias("source"),
+        F.when(is_stored, F.col("stored.hmv")).otherwise(estimate).alias("effect"),
+    )
+
+
 def apply_prime(
-    subprime: DataFrame, parameters: PrimeParameters, by: Sequence[str] = ()
+    subprime: DataFrame,
+    parameters: PrimeParameters,
+    by: Sequence[str] = (),
+    *,
+    rolling_window: int = MOVING_AVERAGE_DAYS,
+    min_periods: int = MOVING_AVERAGE_DAYS,
 ) -> DataFrame:
     """Transform new rows with stored parameters.
 
-    A holiday that was never fitted is estimated from its own batch, against a moving average
-    that needs all 15 days. That leaves a day or two of a biweek, so the effect is often null.
+    A holiday that was never fitted is estimated from its own batch, against the moving average of
+    ``rolling_window`` days, of which ``min_periods`` must have sales. The defaults leave a day or
+    two of a biweek, so the effect is often null.
     """
+    if not 1 <= min_periods <= rolling_window:
+        raise ValueError("min_periods must lie between 1 and rolling_window")
     rows = to_boxcox_scale(subprime, parameters.lambdas)
-    stored = parameters.effects.select("description", F.struct("hmv").alias("stored"))
-    estimated = materialize(holiday_effects(rows, by, MOVING_AVERAGE_DAYS).drop("n_dates"))
-    rows = lookup_join(lookup_join(rows, stored, ["description"]), estimated, [*by, "description"])
-    effect = F.when(F.col("stored").isNotNull(), F.col("stored.hmv")).otherwise(F.col("hmv"))
-    return rows.select(_prime_columns(subprime, effect))
+    effects = serving_effects(rows, parameters.effects, by, rolling_window, min_periods)
+    holiday = [*by, "description"]
+    rows = lookup_join(rows, materialize(effects.select(*holiday, "effect")), holiday)
+    return rows.select(_prime_columns(subprime, F.col("effect")))

@@ -93,17 +93,21 @@ def encode_types(rows: DataFrame) -> DataFrame:
 
 
 def weigh_sales(data: RetailData, by: Sequence[str] = ()) -> DataFrame:
-    """A cheap stand-in for the subprime rows in statistics of sales and promotions.
+    """A small stand-in for the subprime rows in statistics of days, sales and promotions.
 
-    Sales are paired with their holidays, and ``weight`` says how many subprime rows each pair
-    becomes. Only days and stores with several till counts multiply rows, so joining just those
-    spares the sales a shuffle against all till counts.
+    It has a row per day, holiday and promotion count, with the mean ``sales`` and, as ``weight``,
+    the number of subprime rows; rows without sales are counted apart. Only days and stores with
+    several till counts multiply rows, so joining just those spares the sales a shuffle.
     """
-    store_day = [*by, "date", "store_nbr"]
-    tills = data.transactions.groupBy(*store_day).agg(F.count("*").alias("weight"))
-    rows = lookup_join(data.train, materialize(tills.where(F.col("weight") > 1)), store_day)
-    rows = lookup_join(rows, data.holidays_events.select(*by, "date", "description"), [*by, "date"])
-    return rows.withColumn("weight", F.coalesce("weight", F.lit(1)))
+    store_day, sales = [*by, "date", "store_nbr"], F.col("sales")
+    tills = data.transactions.groupBy(*store_day).count()
+    rows = lookup_join(data.train, materialize(tills.where(F.col("count") > 1)), store_day)
+    weight = F.coalesce("count", F.lit(1))
+    sums = rows.groupBy(*by, "date", "onpromotion", sales.isNull().alias("unsold")).agg(
+        (F.sum(weight * sales) / F.sum(weight)).alias("sales"), F.sum(weight).alias("weight")
+    )
+    holidays = data.holidays_events.select(*by, "date", "description")
+    return lookup_join(sums.drop("unsold"), holidays, [*by, "date"])
 
 
 def _attach_medians(
@@ -123,13 +127,13 @@ def build_subprime(
 ) -> DataFrame:
     """One feature row per sales row, till count and holiday of its day.
 
-    A caller that has the result of :func:`weigh_sales` can pass it as ``weighted``.
+    A caller that has stored the result of :func:`weigh_sales` can pass it as ``weighted``.
     """
-    weighted = weigh_sales(data, by) if weighted is None else weighted
+    weighted = materialize(weigh_sales(data, by)) if weighted is None else weighted
     # The two tables that grow with the chain come first, while the rows are still narrow.
     rows = attach_stores(attach_transactions(data.train, data.transactions, by), data.stores)
     rows = attach_holidays(rows, data.holidays_events, by)
-    rows = attach_days(rows, oil_by_sales_day(data.train, data.oil, by), by)
+    rows = attach_days(rows, oil_by_sales_day(weighted, data.oil, by), by)
     rows = _attach_medians(rows, {"onpromotion": weighted, "transactions": data.transactions}, by)
     rows = impute_promotions(rows, F.col("medians.onpromotion"))
     rows = impute_transactions(rows, F.col("medians.transactions"))

@@ -1,5 +1,9 @@
 """Queries for the Box-Cox scale, the holiday effects and the prime table."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,15 +87,23 @@ def hmv_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects
 
 
+def _summary_and_effects(
+    data: RetailData, lambdas: Lambdas, fitted_on: Column
+) -> tuple[DataFrame, DataFrame]:
+    """One pass over the sales gives their days, their median promotion and the holiday effects."""
+    scaled = prime.to_boxcox_scale(data.train, {"sales": lambdas["sales"]})
+    summary = materialize(weigh_sales(replace(data, train=scaled)))
+    return summary, prime.holiday_effects(summary.where(fitted_on)).select("description", "hmv")
+
+
 def _subprime_and_parameters(
     data: RetailData, lambdas: Lambdas, fitted_on: Column
 ) -> tuple[DataFrame, prime.PrimeParameters]:
-    weighted = weigh_sales(data)
-    subprime, fitted = run_all(
-        lambda: build_subprime(data, weighted=weighted),
-        lambda: prime.fit_parameters(weighted.where(fitted_on), lambdas),
+    summary, effects = _summary_and_effects(data, lambdas, fitted_on)
+    subprime, stored = run_all(
+        lambda: build_subprime(data, weighted=summary), lambda: materialize(effects)
     )
-    return subprime, fitted
+    return subprime, prime.PrimeParameters(lambdas, stored)
 
 
 def prime_features(
@@ -110,3 +122,23 @@ def prime_apply(
     subprime, stored = _subprime_and_parameters(data, lambdas, fitted_on=~is_live(day))
     live = subprime.where(is_live(day)).withColumns(period_of(day))
     return prime.apply_prime(live.select(*PERIOD, *subprime.columns), stored, PERIOD)
+
+
+def serving_holiday_effects(
+    spark: SparkSession,
+    data_dir: str,
+    windows: Sequence[tuple[int, int]] = ((15, 15), (15, 1), (7, 7)),
+) -> DataFrame:
+    """Where each live holiday's effect comes from, per ``(rolling_window, min_periods)``."""
+    data, day = read_retail_data(spark, data_dir), F.col("date")
+    summary, effects = _summary_and_effects(data, STANDARD_LAMBDAS, fitted_on=~is_live(day))
+    live, stored = summary.where(is_live(day)).withColumns(period_of(day)), materialize(effects)
+    holiday = [*PERIOD, "description"]
+    sizes = live.groupBy(holiday).agg(F.sum("weight").alias("n_rows"))
+
+    def report(length: int, least: int) -> DataFrame:
+        served = sizes.join(prime.serving_effects(live, stored, PERIOD, length, least), holiday)
+        setting = F.lit(length).alias("rolling_window"), F.lit(least).alias("min_periods")
+        return served.select(*setting, "*")
+
+    return reduce(DataFrame.union, (report(*window) for window in windows))

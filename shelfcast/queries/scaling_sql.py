@@ -4,7 +4,7 @@ from shelfcast.queries.common_sql import biweek, boxcox, period
 from shelfcast.queries.features_sql import SUBPRIME
 
 
-def _effects(rows: str, min_days: int = 1) -> str:
+def _effects(rows: str, min_days: int = 1, n_days: int = 15) -> str:
     """The holiday effects per batch of a relation with batch, date, description and sales."""
     return f"""
     SELECT batch, description, count(mean - baseline) AS n_dates, avg(mean - baseline) AS effect
@@ -16,7 +16,7 @@ def _effects(rows: str, min_days: int = 1) -> str:
                CASE WHEN count(avg(sales)) OVER recent >= {min_days}
                     THEN avg(avg(sales)) OVER recent END AS baseline
         FROM {rows} GROUP BY batch, date
-        WINDOW recent AS (PARTITION BY batch ORDER BY date ROWS 14 PRECEDING)
+        WINDOW recent AS (PARTITION BY batch ORDER BY date ROWS {n_days - 1} PRECEDING)
     ) USING (batch, date)
     GROUP BY ALL"""
 
@@ -44,14 +44,34 @@ prime AS (
 
 PRIME_FEATURES = f"WITH {PRIME} SELECT * FROM prime"
 
-PRIME_APPLY = f"""
-WITH {_SCALED},
+_SERVED = f"""{_SCALED},
 past AS (SELECT * FROM scaled WHERE date < DATE '2017-07-01'),
 live AS (
     SELECT * REPLACE (100 * year(date) + {biweek("date")} AS batch)
     FROM scaled WHERE date >= DATE '2017-07-01'
 ),
-known AS ({_effects("past")}),
+known AS ({_effects("past")})"""
+
+SERVING_HOLIDAY_EFFECTS = f"""
+WITH {_SERVED},
+estimated AS (
+    SELECT 15 AS rolling_window, 15 AS min_periods, * FROM ({_effects("live", 15, 15)})
+    UNION ALL SELECT 15, 1, * FROM ({_effects("live", 1, 15)})
+    UNION ALL SELECT 7, 7, * FROM ({_effects("live", 7, 7)})
+)
+SELECT rolling_window, min_periods, (e.batch // 100)::INT AS year, (e.batch % 100)::INT AS biweek,
+       description, n_rows, e.n_dates, e.effect AS estimate,
+       CASE WHEN known.n_dates IS NOT NULL THEN 'stored'
+            WHEN e.effect IS NOT NULL THEN 'estimated' ELSE 'none' END AS source,
+       if(known.n_dates IS NULL, e.effect, known.effect) AS effect
+FROM estimated e
+JOIN (SELECT batch, description, count(*) AS n_rows FROM live GROUP BY ALL)
+    USING (batch, description)
+LEFT JOIN known USING (description)
+"""
+
+PRIME_APPLY = f"""
+WITH {_SERVED},
 estimated AS ({_effects("live", 15)})
 SELECT {period("date")}, live.* EXCLUDE (batch, description),
        {_hmv("if(known.n_dates IS NULL, estimated.effect, known.effect)")} AS hmv
