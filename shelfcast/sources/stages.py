@@ -19,7 +19,8 @@ from shelfcast import schemas
 from shelfcast.batches import HISTORY, Batch, Biweek
 from shelfcast.config import MARKER_FILE
 from shelfcast.errors import MissingInput
-from shelfcast.functions.calendar import PERIOD
+from shelfcast.functions.calendar import PERIOD, is_one_of
+from shelfcast.functions.values import flag
 from shelfcast.runtime import run_each, small_frame
 from shelfcast.sources.files import Location
 
@@ -76,7 +77,11 @@ def rows_per_biweek(rows: DataFrame) -> dict[Biweek, int]:
 
 
 class BiweekTable(Stage):
-    """A stage that stores rows: one historical piece, and a table partitioned by biweek."""
+    """A stage that stores rows: one historical piece, and a table partitioned by biweek.
+
+    A batch has two slots. A replacement fills the one not in use and then adds a ``_SWITCH-<n>``
+    file, so the marker always stands for complete rows: the old ones or the new.
+    """
 
     def __init__(self, root: Location, schema: StructType):
         super().__init__(root)
@@ -84,14 +89,14 @@ class BiweekTable(Stage):
         self._table = root / "biweekly" / "rows"
 
     def piece(self, batch: Batch) -> Location:
-        if batch == HISTORY:
-            return self.folder(batch) / "rows"
-        return self._table / f"year={batch.year}/biweek={batch.number}"
+        """The folder with the batch's current rows."""
+        return self._slot(batch, self._switches(batch))
 
     def write(self, batch: Batch, rows: DataFrame) -> None:
         """Store or replace one batch."""
-        self.piece(batch).write_parquet(rows.select(self.schema.names))
-        self.mark_complete(batch)
+        version = self._next_version(batch)
+        self._slot(batch, version).write_parquet(rows.select(self.schema.names))
+        self._switch(batch, version)
 
     def write_biweeks(self, rows: DataFrame, biweeks: Collection[Biweek] | None = None) -> None:
         """Store or replace, in one job, every biweek that occurs in ``year`` and ``biweek``.
@@ -100,8 +105,27 @@ class BiweekTable(Stage):
         """
         if biweeks is None:
             biweeks = rows_per_biweek(rows)
-        self._table.replace_partitions(rows.select(*self.schema.names, *PERIOD), *PERIOD)
-        run_each(self.mark_complete, biweeks)
+        versions = {biweek: self._next_version(biweek) for biweek in biweeks}
+        slot = flag(is_one_of(biweek for biweek, version in versions.items() if version % 2))
+        slotted = rows.select(*self.schema.names, *PERIOD, slot.alias("slot"))
+        self._table.replace_partitions(slotted, *PERIOD, "slot")
+        run_each(lambda biweek: self._switch(biweek, versions[biweek]), versions)
+
+    def _switches(self, batch: Batch) -> int:
+        return len(self.folder(batch).glob("_SWITCH-*"))
+
+    def _next_version(self, batch: Batch) -> int:
+        return self._switches(batch) + self.is_complete(batch)
+
+    def _slot(self, batch: Batch, version: int) -> Location:
+        if batch == HISTORY:
+            return self.folder(batch) / f"rows/slot={version % 2}"
+        return self._table / f"year={batch.year}/biweek={batch.number}/slot={version % 2}"
+
+    def _switch(self, batch: Batch, version: int) -> None:
+        if version:
+            (self.folder(batch) / f"_SWITCH-{version}").touch()
+        self.mark_complete(batch)
 
     def _scan(self, biweeks: Collection[Biweek]) -> DataFrame:
         schema = schemas.schema(schemas.PERIOD, self.schema)
