@@ -16,6 +16,7 @@ from shelfcast.queries.inputs import FIRST_LIVE_BIWEEK, scaled_sales
 from shelfcast.queries.scaling import prime_features
 from shelfcast.runtime import materialize, scratch_folder
 from shelfcast.sources.tables import read_rules, read_table, stream_table
+from shelfcast.streaming.sinks import with_state_on_disk
 from shelfcast.streaming.uploads import keep_series_means
 
 # The seasonal model that is replayed when none is given.
@@ -78,7 +79,8 @@ def seasonal_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_series_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily family and store means, kept current as sales arrive late or twice."""
-    sales, rules = stream_table(spark, data_dir, "daily_sales"), read_rules(spark, data_dir)
+    sales = stream_table(with_state_on_disk(spark), data_dir, "daily_sales")
+    rules = read_rules(spark, data_dir)
     return keep_series_means(sales, rules, scratch_folder(spark, "series-means"))
 
 

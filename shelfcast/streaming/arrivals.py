@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import biweek_start
 from shelfcast.operators.arrivals import (
     BIWEEK_KEY,
     MAX_FILES,
@@ -11,7 +12,7 @@ from shelfcast.operators.arrivals import (
     gate_notices,
 )
 from shelfcast.sources.files import Location
-from shelfcast.streaming.sinks import month_part, upsert_stream
+from shelfcast.streaming.sinks import day_part, upsert_stream
 
 
 def _progress(events: DataFrame) -> DataFrame:
@@ -49,5 +50,6 @@ def keep_job_queue(events: DataFrame, folder: Location) -> DataFrame:
     job, or that it had been processed by then, which withdraws it.
     """
     keys = ["environment", "job_label"]
-    queue = upsert_stream(due_jobs(_progress(events)), folder, keys, month_part("trigger_date"))
+    part = F.unix_date(biweek_start(F.col("trigger_date")))
+    queue = upsert_stream(due_jobs(_progress(events)), folder, keys, part)
     return queue.where(~F.col("withdrawn")).drop("withdrawn")

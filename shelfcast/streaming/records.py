@@ -1,7 +1,8 @@
 """Streams of job entries, registry writes and published errors.
 
 Rows count however late they come, so none of these streams has a watermark. Their state is one
-small row per entry, model or five-minute window.
+small row per entry, model or five-minute window. Entries and windows never stop coming, so read
+those from a session :func:`~shelfcast.streaming.sinks.with_state_on_disk`.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from shelfcast.operators.job_reports import ENTRY_KEY, POINTER_KEY, current_poin
 from shelfcast.operators.metrics import five_minute_maxima
 from shelfcast.sources.files import Location
 from shelfcast.streaming.copies import drop_copies
-from shelfcast.streaming.sinks import append_stream, month_part, upsert_stream
+from shelfcast.streaming.sinks import append_stream, day_part, upsert_stream
 
 REGISTRY_PARTITIONS = 16
 
@@ -30,4 +31,5 @@ def keep_registry(writes: DataFrame, folder: Location) -> DataFrame:
 def keep_metric_rollup(points: DataFrame, folder: Location) -> DataFrame:
     """Keep the highest published error per environment and five minutes."""
     keys = ["environment", "window_start"]
-    return upsert_stream(five_minute_maxima(points), folder, keys, month_part("window_start"))
+    part = day_part("window_start", "environment")
+    return upsert_stream(five_minute_maxima(points), folder, keys, part)

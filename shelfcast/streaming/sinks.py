@@ -1,21 +1,19 @@
-"""Restartable sinks that keep plain Parquet tables current.
+"""Restartable sinks that keep Parquet tables current.
 
 Each stream owns a folder with its ``table`` and its ``checkpoint``. A call works off all input
 that is available and returns the table; the next call with the same folder goes on from there.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from shelfcast import schemas
-from shelfcast.config import MARKER_FILE
-from shelfcast.runtime import small_frame, staged
-from shelfcast.sources.files import Location, TemporaryFolder
+from shelfcast.runtime import materialize, scratch_scope, small_frame
+from shelfcast.sources.files import Location
+from shelfcast.sources.versioned import VersionedTable
 
 # Settings for a stream whose state grows with its input. Micro-batches are few and large, so the
 # stores are closed after each instead of holding on to native memory once the stream has ended.
@@ -27,7 +25,16 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
-_PART = "part"
+BUCKETS_PER_DAY = 16
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` whose streams keep their state in RocksDB. Others are unaffected."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | STATE_ON_DISK).items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
 
 
 def _drain(writer: DataStreamWriter, folder: Location) -> None:
@@ -39,40 +46,13 @@ def _drain(writer: DataStreamWriter, folder: Location) -> None:
         query.stop()
 
 
-def _stored(folder: Location, schema: StructType) -> DataFrame:
-    table = folder / "table"
-    return table.read_parquet(schema) if table.exists() else small_frame(folder.spark, [], schema)
-
-
 def append_stream(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
     """Append each row of a stream exactly once."""
     writer = rows.writeStream.format("parquet").option("path", (folder / "table").path)
     _drain(writer.partitionBy(*partition_by), folder)
-    return _stored(folder, rows.schema)
-
-
-@contextmanager
-def _rows_before(
-    folder: Location, schema: StructType, batch_id: int, parts: Sequence[int]
-) -> Iterator[DataFrame]:
-    """What these partitions held before a micro-batch, kept safe while it replaces them.
-
-    Replacing a partition is not atomic. A micro-batch that runs again after a crash finds the
-    copy of its first attempt, so nothing is lost even if the crash came halfway through.
-    """
-    copies = folder / "replacing"
-    left_over = copies.glob(f"batch-{batch_id}-*/{MARKER_FILE}")
-    if left_over:
-        yield (copies / left_over[0].replace(MARKER_FILE, "rows")).read_parquet(schema)
-    elif {f"{_PART}={part}" for part in parts}.isdisjoint((folder / "table").glob(f"{_PART}=*")):
-        yield small_frame(folder.spark, [], schema)
-    else:
-        stored = _stored(folder, schemas.schema(schema, **{_PART: schemas.INT}))
-        copy = TemporaryFolder.inside(copies, f"batch-{batch_id}")
-        (copy / "rows").write_parquet(stored.where(F.col(_PART).isin(*parts)).drop(_PART))
-        (copy / MARKER_FILE).touch()
-        yield (copy / "rows").read_parquet(schema)
-        copy.remove()
+    if not (folder / "table").exists():
+        return small_frame(folder.spark, [], rows.schema)
+    return (folder / "table").read_parquet(rows.schema)
 
 
 def merge_stream(
@@ -82,24 +62,23 @@ def merge_stream(
     part: Column,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Rewrite the partitions that each micro-batch touches as ``merge(stored rows, changes)``.
+    """Replace the parts that each micro-batch touches by ``merge(stored rows, changes)``.
 
-    ``part`` is the whole number that partitions the table, for changes and stored rows alike.
-    ``merge`` must give the same result when a micro-batch is applied twice, and leave at least
-    one row in each touched partition.
+    ``part`` numbers the parts of the :class:`VersionedTable`, for changes and stored rows alike.
+    The table records the id of its last micro-batch, so each takes effect exactly once.
     """
-    part = part.cast("int").alias(_PART)
+    table = VersionedTable(folder / "table", schema, part)
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as changed:
-            parts = [number for (number,) in changed.select(part).distinct().collect()]
-            if parts:
-                with _rows_before(folder, schema, batch_id, parts) as stored:
-                    merged = merge(stored, changed).select(*schema.names, part)
-                    (folder / "table").replace_partitions(merged, _PART)
+        # A repeated micro-batch is computed too, because that commits the stream's state.
+        changed = materialize(batch)
+        parts = [number for (number,) in changed.select(part).distinct().collect()]
+        if parts and batch_id != table.note:
+            table.replace(parts, merge(table.read(parts), changed), batch_id)
 
     _drain(changes.writeStream.outputMode("update").foreachBatch(apply), folder)
-    return _stored(folder, schema)
+    return table.read()
 
 
 def upsert_stream(
@@ -113,11 +92,7 @@ def upsert_stream(
     return merge_stream(rows, folder, rows.schema, part, merge)
 
 
-def month_part(time: str) -> Column:
-    """Partition by month, as ``YYYYMM``."""
-    return 100 * F.year(time) + F.month(time)
-
-
-def day_part(time: str) -> Column:
-    """Partition by day, as ``YYYYMMDD``."""
-    return 100 * month_part(time) + F.dayofmonth(time)
+def day_part(time: str, *keys: str) -> Column:
+    """One part per day and bucket of ``keys``, so that a late row rewrites little else."""
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS_PER_DAY))
+    return BUCKETS_PER_DAY * F.unix_date(F.to_date(time)) + bucket

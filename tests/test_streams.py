@@ -8,10 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.cli import STREAMS
 from shelfcast.queries import ingest_sql, operations_sql, series_sql
+from shelfcast.runtime import shared_folder
 from shelfcast.schemas import SALES
 from shelfcast.sources.files import Location
 from shelfcast.sources.tables import read_rules, stream_table
 from shelfcast.streaming.arrivals import keep_job_queue
+from shelfcast.streaming.records import keep_metric_rollup
+from shelfcast.streaming.sinks import with_state_on_disk
 from shelfcast.streaming.uploads import keep_live_sales
 from tests.awkward import day_key, days
 from tests.support import add_rows, assert_same_rows, bag, load_table, run_sql
@@ -35,11 +38,14 @@ def test_shuffled_deliveries_with_restarts_give_the_batch_result(
     more = {"rules": read_rules(spark, awkward_dir)} if name == "series-means" else {}
     rows = load_table(awkward_dir, source)
     deliveries = np.array_split(np.random.default_rng(4).permutation(len(rows)), 3)
+    session, scratch = with_state_on_disk(spark), shared_folder(spark).glob("shelfcast-*")
     for delivery in (*deliveries, deliveries[0][:0]):
         add_rows(tmp_path, source, rows.take(delivery))
-        table = keep(stream_table(spark, str(tmp_path), source), folder=folder, **more)
+        table = keep(stream_table(session, str(tmp_path), source), folder=folder, **more)
     assert_same_rows(table, run_sql(EXPECTED[name], awkward_dir))
-    assert folder.glob("replacing/*") == []
+    assert shared_folder(spark).glob("shelfcast-*") == scratch
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in session.conf.get(provider) and "RocksDB" not in spark.conf.get(provider)
 
 
 def sales_upload(file_id: int, feed: int, hour: int, *ids: int) -> tuple:
@@ -64,23 +70,35 @@ def test_an_empty_upload_removes_rows_and_an_older_one_does_not_bring_them_back(
     assert deliver_sales(sales_upload(2, 1, 2, 12)) == []
 
 
-@pytest.mark.parametrize("rows_written", [1, 100], ids=["halfway", "before the commit"])
+@pytest.mark.parametrize("switched", [False, True], ids=["before the switch", "after the switch"])
 def test_a_crash_while_replacing_a_partition_loses_and_doubles_nothing(
-    deliver_sales, monkeypatch, rows_written
+    deliver_sales, monkeypatch, switched
 ):
-    replace_partitions = Location.replace_partitions
+    publish_as = Location.publish_as
 
-    def crash(location, rows, *partition_by):
-        replace_partitions(location, rows.limit(rows_written), *partition_by)
+    def crash(draft, manifest):
+        if switched:
+            publish_as(draft, manifest)
         raise OSError("a failure made up for the test")
 
     deliver_sales(sales_upload(1, 1, 1, 10, 11), sales_upload(2, 2, 1, 20))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Location, "replace_partitions", crash)
+        patch.setattr(Location, "publish_as", crash)
         deliver_sales(sales_upload(3, 2, 2, 21))
     assert deliver_sales() == [10, 11, 21]
 
 
+def test_a_late_row_rewrites_one_bucket_of_its_day_once(spark, tmp_path, folder):
+    points = [(f"env{n}", datetime(2018, 1, day), 1.0) for n in range(40) for day in range(1, 29)]
+    for delivery in (points, [("env3", datetime(2018, 1, 5), 2.0)]):
+        add_rows(tmp_path, "metric_points", delivery)
+        table = keep_metric_rollup(stream_table(spark, str(tmp_path), "metric_points"), folder)
+    assert bag(table.select("n_points")) == {(1,): len(points) - 1, (2,): 1}
+    assert folder.glob("table/rows-*") == ["table/rows-0", "table/rows-1"]
+    rewritten = spark.read.parquet(f"{folder}/table/rows-1").collect()
+    assert {row.window_start.day for row in rewritten} == {5} and len(rewritten) < 10
+
+
 def test_late_notices_correct_and_withdraw_a_queued_job(spark, tmp_path, folder):
     def at(hour):
         return datetime(2018, 3, 1, hour)
