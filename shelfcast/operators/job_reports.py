@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import ENSEMBLE_NAME
 from shelfcast.functions.calendar import period_of_label
+from shelfcast.functions.object_keys import is_marker, marker_fields
 from shelfcast.functions.values import computed_once
+from shelfcast.operators.joins import lookup_join
 from shelfcast.schemas import TIMESTAMP
 
 # Rows that agree in these columns are copies of one job entry.
@@ -61,11 +63,14 @@ def _with_results(entries: DataFrame) -> DataFrame:
     """Replace the text in ``results`` by a variant, which is null unless all of it is valid JSON.
 
     The parser stops after the first value it reads. Inside a list, anything that follows that
-    value is an error or a second element.
+    value is an error or a second element. The list ends with the text's own digest, which the text
+    cannot contain, so it cannot close the list early either.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("results"), F.lit(",null]")))
-    parsed = entries.withColumn("results", computed_once(listed.try_cast("array<variant>")))
-    return parsed.withColumn("results", F.when(F.size("results") == 2, F.get("results", 0)))
+    seal = F.md5("results")
+    listed = F.try_parse_json(F.concat(F.lit("["), "results", F.lit(',"'), seal, F.lit('"]')))
+    parsed = entries.withColumn("listed", computed_once(listed.try_cast("array<variant>")))
+    is_whole = F.get("listed", 1).try_cast("string") == seal
+    return parsed.withColumn("results", F.when(is_whole, F.get("listed", 0))).drop("listed")
 
 
 def _number(value: Column) -> Column:
@@ -97,30 +102,79 @@ def flatten_results(entries: DataFrame) -> DataFrame:
     )
 
 
+def _recency() -> Column:
+    return F.struct("complete_timestamp", "job_type")
+
+
+def _ensemble_scores(entries: DataFrame) -> DataFrame:
+    """The distinct entries that give an ensemble's ``rmsle``."""
+    return (
+        _with_results(entries.where(F.col("model_job_id").isNotNull()))
+        .select(*ENTRY_KEY, "biweek", "model_job_id", _number(_member("rmsle")).alias("rmsle"))
+        .where(F.col("rmsle").isNotNull())
+        .distinct()
+    )
+
+
+def _trainings(entries: DataFrame) -> DataFrame:
+    runs = entries.groupBy("environment", F.col("job_id").alias("model_job_id"))
+    return runs.agg(F.max_by("biweek", _recency()).alias("trained_for"))
+
+
+def _batch_rank(label: Column) -> Column:
+    """Orders batches by year and number, with the history first."""
+    year, number = period_of_label(label)
+    return F.coalesce(100 * year + number, F.lit(-1))
+
+
+def validity(entries: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each ensemble score, with the batches behind its model and its scale, and a ``status``.
+
+    A score is ``leaked`` if the model had trained on the scored biweek, and ``other_scale`` if the
+    newest earlier prime batch, at the time of scoring, was not the model's own.
+    """
+    key, trained_for, params_from = F.col("object_key"), F.col("trained_for"), F.col("params_from")
+    marker, scored = marker_fields(key), _batch_rank(F.col("biweek"))
+    finished = F.struct(_batch_rank(F.col("batch")).alias("rank"), "batch", "since")
+    # The calendar bounds the batches of an environment.
+    scales = (
+        notices.where(is_marker(key) & (marker["stage"] == "prime"))
+        .groupBy("environment", marker["batch"].alias("batch"))
+        .agg(F.min("event_time").alias("since"))
+        .groupBy("environment")
+        .agg(F.collect_list(finished).alias("scales"))
+    )
+    usable = F.filter("scales", lambda s: (s["rank"] < scored) & (s["since"] <= _completed_at()))
+    status = (
+        F.when(trained_for.isNull(), "untraced")
+        .when(_batch_rank(trained_for) >= scored, "leaked")
+        .when(params_from.isNull(), "no_params")
+        .when(trained_for != params_from, "other_scale")
+        .otherwise("sound")
+    )
+    scores = _ensemble_scores(entries)
+    traced = lookup_join(scores, _trainings(entries), ["environment", "model_job_id"])
+    return (
+        lookup_join(traced, scales, ["environment"])
+        .withColumn("params_from", F.array_max(usable)["batch"])
+        .select(*scores.columns, trained_for, params_from, status.alias("status"))
+    )
+
+
 def scorecard(entries: DataFrame, writes: DataFrame) -> DataFrame:
     """Per evaluated ensemble: what it was trained for, its scores, and whether it still serves.
 
     Scores, training runs and pointers are each reduced to one row per ensemble before they meet.
     """
     ensemble = ["environment", "model_job_id"]
-    recency = F.struct("complete_timestamp", "job_type")
-    scores = (
-        _with_results(entries.where(F.col("model_job_id").isNotNull()))
-        .select(*ENTRY_KEY, "model_job_id", _number(_member("rmsle")).alias("rmsle"))
-        .where(F.col("rmsle").isNotNull())
-        .distinct()
-        .groupBy(*ensemble)
-        .agg(
-            F.count("*").alias("n_scores"),
-            F.avg("rmsle").alias("mean_rmsle"),
-            F.max_by("rmsle", recency).alias("latest_rmsle"),
-        )
-    )
-    trainings = entries.groupBy("environment", F.col("job_id").alias("model_job_id")).agg(
-        F.max_by("biweek", recency).alias("trained_for")
+    scores = _ensemble_scores(entries).groupBy(*ensemble)
+    scores = scores.agg(
+        F.count("*").alias("n_scores"),
+        F.avg("rmsle").alias("mean_rmsle"),
+        F.max_by("rmsle", _recency()).alias("latest_rmsle"),
     )
     serving = current_pointers(writes.where(F.col("model") == ENSEMBLE_NAME))
-    traced = scores.join(trainings, ensemble, "left").join(serving, ensemble, "left")
+    traced = scores.join(_trainings(entries), ensemble, "left").join(serving, ensemble, "left")
     in_service = F.col("model").isNotNull().alias("in_service")
     return traced.select(
         *ensemble, "trained_for", "n_scores", "mean_rmsle", "latest_rmsle", in_service

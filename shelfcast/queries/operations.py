@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import arrivals, job_reports, markers, metrics
 from shelfcast.runtime import scratch_folder
+from shelfcast.sources.records import logged_scores
 from shelfcast.sources.tables import read_table, stream_table
 from shelfcast.streaming.arrivals import keep_job_queue, keep_progress
 from shelfcast.streaming.records import keep_job_log, keep_metric_rollup, keep_registry
+from shelfcast.streaming.sinks import with_state_on_disk
 
 
 def _notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def params_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_job_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the incoming job entries to a typed job log, each exactly once."""
-    return keep_job_log(stream_table(spark, data_dir, "job_log"), scratch_folder(spark, "job-log"))
+    return keep_job_log(stream_table(with_state_on_disk(spark), data_dir, "job_log"), scratch_folder(spark, "job-log"))
 
 
 def job_log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +91,7 @@ def registry_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_results_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged evaluations as one row per family, store and ensemble score."""
-    return job_reports.flatten_results(read_table(spark, data_dir, "job_log"))
+    return logged_scores(read_table(spark, data_dir, "job_log"))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +100,14 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_reports.scorecard(*tables)
 
 
+def evaluation_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each logged ensemble error is sound, or leaked or measured on another scale."""
+    return job_reports.validity(read_table(spark, data_dir, "job_log"), _notices(spark, data_dir))
+
+
 def stream_metric_rollup_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of published errors rolled up to a maximum per environment and five minutes."""
-    points = stream_table(spark, data_dir, "metric_points")
+    points = stream_table(with_state_on_disk(spark), data_dir, "metric_points")
     return keep_metric_rollup(points, scratch_folder(spark, "metrics"))
 
 

@@ -229,6 +229,40 @@ SELECT environment, model_job_id,
 FROM cards c
 """
 
+
+def _batch_rank(batch: str) -> str:
+    year, number = (f"TRY_CAST(split_part({batch}, '-BW-', {part}) AS INTEGER)" for part in (1, 2))
+    return f"coalesce(100 * {year} + {number}, -1)"
+
+
+EVALUATION_VALIDITY = f"""
+WITH {_RESULTS},
+scales AS (
+    SELECT environment, event_time, replace(replace(regexp_extract(object_key,
+        '^processed/sarimax-prime/(historical|biweekly/[0-9]{{4}}/BW-([1-9]|1[0-9]|2[0-4]))'
+        || '/_COMPLETE$', 1), 'biweekly/', ''), '/', '-') AS batch
+    FROM object_events WHERE batch <> ''
+),
+traced AS (
+    SELECT environment, job_type, complete_timestamp, biweek, model_job_id, score AS rmsle,
+           (
+               SELECT last(j.biweek ORDER BY j.complete_timestamp, j.job_type) FROM job_log j
+               WHERE j.environment = e.environment AND j.job_id = e.model_job_id
+           ) AS trained_for,
+           (
+               SELECT arg_max(batch, {_batch_rank("batch")}) FROM scales s
+               WHERE s.environment = e.environment AND event_time <= complete_timestamp::TIMESTAMP
+                 AND {_batch_rank("batch")} < {_batch_rank("e.biweek")}
+           ) AS params_from
+    FROM ensemble_scores e WHERE model_job_id IS NOT NULL
+)
+SELECT *, CASE WHEN trained_for IS NULL THEN 'untraced'
+               WHEN {_batch_rank("trained_for")} >= {_batch_rank("biweek")} THEN 'leaked'
+               WHEN params_from IS NULL THEN 'no_params'
+               WHEN params_from <> trained_for THEN 'other_scale' ELSE 'sound' END AS status
+FROM traced
+"""
+
 _READINGS = """(
     SELECT *, time_bucket(INTERVAL 5 MINUTE, published_at) AS window_start
     FROM metric_points WHERE metric_value IS NOT NULL

@@ -1,10 +1,11 @@
 """What a deployment writes down about its runs: job log, model registry and published errors.
 
 All three only grow, and have the schemas of the input tables ``job_log``, ``model_updates`` and
-``metric_points``, so the reports and streams in this package read them as they are.
+``metric_points``, so the reports and streams in this package read them as they are. Each run adds
+one file, named by its id, so a run that is repeated after a crash adds nothing twice.
 """
 
-import threading
+import json
 import time
 import uuid
 from collections.abc import Mapping
@@ -19,9 +20,15 @@ from shelfcast.batches import Batch, Biweek
 from shelfcast.config import ENSEMBLE_NAME
 from shelfcast.errors import MissingInput
 from shelfcast.functions.calendar import first_day_of, period_of_label
-from shelfcast.operators.job_reports import current_pointers
+from shelfcast.operators.job_reports import ENTRY_KEY, current_pointers, flatten_results
 from shelfcast.runtime import small_frame
-from shelfcast.sources.files import Location
+from shelfcast.sources.files import Location, TemporaryFolder
+
+# There is a score per store, too many for a log entry. Its results name a table of these rows.
+SERIES_SCORES = schemas.schema(
+    job_id=schemas.STRING, scope=schemas.STRING, series_key=schemas.STRING, score=schemas.DOUBLE
+)
+_SCORES_TABLE = "scores_table"
 
 
 def _now() -> datetime:
@@ -29,11 +36,15 @@ def _now() -> datetime:
 
 
 class JobRun:
-    """One run of a job for a batch, timed from its creation."""
+    """One run of a job for a batch, timed from its creation.
+
+    Its id follows from its ``output`` folder and the ids of the runs it builds on, so all attempts
+    at the same work are the same run.
+    """
 
-    def __init__(self, batch: Batch):
+    def __init__(self, batch: Batch, output: Location, *built_on: str):
         self.batch = batch
-        self.job_id = str(uuid.uuid4())
+        self.job_id = str(uuid.uuid5(uuid.NAMESPACE_URL, " ".join([output.path, *built_on])))
         self._started = time.monotonic()
 
     def elapsed_seconds(self) -> Decimal:
@@ -46,14 +57,19 @@ class Records:
     def __init__(self, root: Location, environment: str):
         self.root = root
         self.environment = environment
-        # Spark jobs that append to one folder at the same time share a staging area.
-        self._appending = threading.Lock()
 
-    def _append(self, table: str, *rows: Mapping) -> None:
+    def _append(self, table: str, run: JobRun, *rows: Mapping) -> None:
+        target = self.root / f"{table}.parquet" / f"{run.job_id}.parquet"
+        if target.exists():
+            return
         rows = [{"environment": self.environment, **row} for row in rows]
         frame = small_frame(self.root.spark, rows, schemas.TABLES[table])
-        with self._appending:
-            frame.coalesce(1).write.mode("append").parquet((self.root / f"{table}.parquet").path)
+        draft = TemporaryFolder.inside(self.root, "_draft")
+        try:
+            draft.write_parquet(frame.coalesce(1))
+            (draft / draft.glob("part-*")[0]).publish_as(target)
+        finally:
+            draft.remove()
 
     def _read(self, table: str) -> DataFrame:
         location, schema = self.root / f"{table}.parquet", schemas.TABLES[table]
@@ -65,7 +81,14 @@ class Records:
         """Append an entry per job type. They share the run's id and one completion time."""
         ended = str(_now())
         shared = {"job_id": run.job_id, "biweek": run.batch.label, "complete_timestamp": ended}
-        self._append("job_log", *({**shared, "job_type": t, **more} for t, more in entries.items()))
+        rows = ({**shared, "job_type": kind, **more} for kind, more in entries.items())
+        self._append("job_log", run, *rows)
+
+    def store_scores(self, run: JobRun, scores: DataFrame) -> str:
+        """Store the run's ``scope``, ``series_key`` and ``score``. Returns the results to log."""
+        table = self.root / "series_scores.parquet"
+        (table / f"job_id={run.job_id}").write_parquet(scores.select(SERIES_SCORES.names[1:]))
+        return json.dumps({_SCORES_TABLE: table.path})
 
     def job_log(self) -> DataFrame:
         return self._read("job_log")
@@ -74,7 +97,7 @@ class Records:
         """Point the registry's entry for ``model`` to what this run saved."""
         pointer = {"model_job_id": run.job_id, "biweek": run.batch.label, "path": folder.path}
         write = {"update_id": time.time_ns(), "updated_at": _now(), "model": model}
-        self._append("model_updates", write | pointer)
+        self._append("model_updates", run, write | pointer)
 
     def registry(self) -> DataFrame:
         return current_pointers(self._read("model_updates"))
@@ -90,8 +113,23 @@ class Records:
             raise MissingInput(f"the registry in {self.root} has no pointer for {model}")
         return pointer
 
-    def publish_error(self, value: float | None) -> None:
-        self._append("metric_points", {"published_at": _now(), "metric_value": value})
+    def publish_error(self, run: JobRun, value: float | None) -> None:
+        self._append("metric_points", run, {"published_at": _now(), "metric_value": value})
 
     def metric_points(self) -> DataFrame:
         return self._read("metric_points")
+
+
+def logged_scores(entries: DataFrame) -> DataFrame:
+    """One row per score of a job log, whether an entry lists it or names the table it is in."""
+    spark, results, entry = entries.sparkSession, F.col("results"), (*ENTRY_KEY, "biweek")
+    table = F.get_json_object(results, f"$.{_SCORES_TABLE}").alias("table")
+    naming = entries.where(results.startswith(f'{{"{_SCORES_TABLE}"'))
+    naming = naming.select(*entry, "job_id", table).dropna().distinct()
+    scores = flatten_results(entries)
+    # Each deployment has one such table.
+    for (path,) in naming.select("table").distinct().collect():
+        stored = Location(spark, path).read_parquet(SERIES_SCORES).dropna(subset="score")
+        own = stored.join(naming.where(F.col("table") == path), "job_id")
+        scores = scores.union(own.select(scores.columns))
+    return scores
