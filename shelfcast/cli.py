@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 
 from shelfcast.batches import Biweek
 from shelfcast.errors import PipelineError
-from shelfcast.functions.calendar import is_one_of
 from shelfcast.models.boosting import Learner
 from shelfcast.models.ensemble import EnsembleSettings
 from shelfcast.plans import bootstrap, evaluation, preprocess, training
-from shelfcast.plans.cycle import FAILED, LiveCycle, due_biweeks
+from shelfcast.plans.cycle import FAILED, LiveCycle
 from shelfcast.runtime import session_builder
-from shelfcast.sources import landing, tables, uploads
+from shelfcast.sources import export, tables, uploads
 from shelfcast.sources.files import Location
 from shelfcast.sources.lake import Lake
+from shelfcast.sources.landing import Landing
 from shelfcast.streaming.arrivals import keep_job_queue, keep_progress
 from shelfcast.streaming.records import keep_job_log, keep_metric_rollup, keep_registry
+from shelfcast.streaming.sinks import with_state_on_disk
 from shelfcast.streaming.uploads import keep_live_sales, keep_series_means
 
 log = logging.getLogger(__name__)
@@ -43,11 +44,14 @@ class Commands:
         self.spark = session_builder(f"shelfcast {args.job}").getOrCreate()
         self.lake = Lake(Location(self.spark, args.storage), args.environment)
 
-    def _table(self, name: str, stream: bool = False) -> DataFrame:
-        if name == "daily_files" and self.args.landing:
-            return landing.read_landing(Location(self.spark, self.args.landing), stream)
-        read = tables.stream_table if stream else tables.read_table
-        return read(self.spark, self.args.input, name)
+    def _table(self, name: str) -> DataFrame:
+        return tables.read_table(self.spark, self.args.input, name)
+
+    def _stream(self, name: str) -> DataFrame:
+        return tables.stream_table(with_state_on_disk(self.spark), self.args.input, name)
+
+    def _landing(self) -> Landing | None:
+        return Landing(Location(self.spark, self.args.landing)) if self.args.landing else None
 
     def _rules(self) -> DataFrame:
         return tables.read_rules(self.spark, self.args.input)
@@ -66,17 +70,17 @@ class Commands:
     def cycle(self) -> None:
         """Take in new uploads, then preprocess, evaluate and retrain each complete biweek."""
         cycle = LiveCycle(self.lake, self._table("stores"), self._rules(), self._settings())
-        outcomes = cycle.run(self._table("daily_files", stream=True))
+        outcomes = cycle.run(self._landing() or self._stream("daily_files"))
         failures = outcomes.where(outcomes.status == FAILED).count()
         if failures:
             raise PipelineError(f"{failures} stages have failed; see {self.lake.cycle.root}")
 
     def preprocess(self) -> None:
         """Build the subprime table of a payload's biweek, or of all complete biweeks."""
-        files, stores = uploads.live_uploads(self._table("daily_files")), self._table("stores")
+        files = self._landing() or uploads.live_uploads(self._table("daily_files"))
+        stores = self._table("stores")
         if self.args.payload is None:
-            complete = files.where(is_one_of(due_biweeks(files)))
-            preprocess.preprocess_backlog(self.lake, complete, stores)
+            preprocess.preprocess_backlog(self.lake, files, stores, only_complete=True)
         else:
             preprocess.preprocess_biweek(self.lake, files, stores, self.args.payload)
 
@@ -101,11 +105,17 @@ class Commands:
     def export_days(self) -> None:
         """Fill the daily landing folders below the storage from the sales export."""
         data = tables.read_retail_data(self.spark, self.args.input)
-        report = landing.export_days(data, self.lake.root)
-        unsold = report.where((report.status == landing.NO_SALES) & (report.dataset == "train"))
+        report = export.export_days(data, self.lake.root, single_lines=True)
+        unsold = report.where((report.status == export.NO_SALES) & (report.dataset == "train"))
         for row in unsold.select("date").collect():
             log.error("%s has no sales and got no files", row.date)
 
+    def take_in(self) -> None:
+        """Bring the typed table of all landed lines up to date, with bad lines set aside."""
+        held = self._landing().take_in(self.lake.root / "landed")
+        if n_bad := held.where(held.bad_line.isNotNull()).count():
+            log.warning("%d landed lines are bad and set aside", n_bad)
+
     def audit(self) -> None:
         """Check every upload and store its status, and its bad lines in quarantine."""
         folder = self.lake.root / "audit"
@@ -117,7 +127,7 @@ class Commands:
         source, keep = STREAMS[self.args.name]
         more = {"rules": self._rules()} if keep is keep_series_means else {}
         folder = self.lake.root / "streams" / self.args.name
-        keep(self._table(source, stream=True), folder=folder, **more)
+        keep(self._stream(source), folder=folder, **more)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -129,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     biweek.add_argument("--biweek", type=int, required=True, choices=range(1, 25), metavar="1..24")
     trees.add_argument("--trees", type=int, default=Learner.n_estimators, help="trees per learner")
     trees.add_argument("--depth", type=int, default=Learner.max_depth, help="depth of each tree")
-    files.add_argument("--landing", help="read uploads from raw/daily/ below this root")
+    files.add_argument("--landing", help="read uploads from [feed=<id>/]raw/daily/ below this root")
 
     parser = argparse.ArgumentParser(prog="shelfcast")
     jobs = parser.add_subparsers(dest="job", required=True)
@@ -150,8 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.retrain_series, biweek)
     add(Commands.retrain_stack, biweek, trees)
     add(Commands.export_days)
-    add(Commands.audit, files)
-    add(Commands.stream, files).add_argument("name", choices=STREAMS)
+    add(Commands.take_in).add_argument("--landing", required=True, help="root of the landed files")
+    add(Commands.audit)
+    add(Commands.stream).add_argument("name", choices=STREAMS)
     return parser
 
 

@@ -9,7 +9,9 @@ from shelfcast.functions.calendar import PERIOD, is_live, period_of
 from shelfcast.operators import narrowing, quality
 from shelfcast.queries.inputs import SECOND_LIVE_BIWEEK
 from shelfcast.runtime import run_all, run_each, scratch_folder, small_frame
-from shelfcast.sources import landing, uploads
+from shelfcast.sources import uploads
+from shelfcast.sources.export import export_days
+from shelfcast.sources.landing import Landing
 from shelfcast.sources.stages import BiweekTable
 from shelfcast.sources.tables import read_retail_data, read_table, stream_table
 from shelfcast.streaming.uploads import keep_live_sales
@@ -44,7 +46,18 @@ def stream_daily_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_slice_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the daily landing folders from the export and report every file."""
-    return landing.export_days(read_retail_data(spark, data_dir), scratch_folder(spark, "landing"))
+    return export_days(read_retail_data(spark, data_dir), scratch_folder(spark, "landing"))
+
+
+def landing_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the landing folders and take them in, twice. Nothing may be lost or doubled."""
+    data, root = read_retail_data(spark, data_dir), scratch_folder(spark, "landing")
+    for _ in range(2):
+        export_days(data, root, single_lines=True)
+        held = Landing(root).take_in(root / "uploads")
+    datasets = (schemas.SALES, schemas.TRANSACTIONS, schemas.OIL, schemas.HOLIDAYS)
+    fields = dict.fromkeys(["date", *(name for dataset in datasets for name in dataset.names)])
+    return held.where(F.col("bad_line").isNull()).select("dataset", "object_key", *fields)
 
 
 def dedup_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,3 +231,23 @@ SELECT *, CASE
     ELSE 'unchanged' END AS narrow_type
 FROM extents
 """
+
+LANDING_ROUND_TRIP = r"""
+WITH dated AS (
+    SELECT 'train' AS dataset, * FROM daily_sales
+    UNION ALL BY NAME SELECT 'transactions' AS dataset, * FROM store_transactions
+    UNION ALL BY NAME SELECT 'oil' AS dataset, * FROM oil_prices
+    UNION ALL BY NAME SELECT 'holidays_events' AS dataset, * FROM holidays_events
+),
+written AS (
+    SELECT DISTINCT date, unnest(['train', 'transactions', 'oil', 'holidays_events']) AS dataset
+    FROM daily_sales WHERE date >= DATE '2017-07-01'
+)
+SELECT dataset, strftime(date, 'raw/daily/%Y/%m/%d/') || dataset || '.csv' AS object_key, date,
+       id, store_nbr, family, sales, onpromotion, transactions, dcoilwtico,
+       nullif(type, '') AS type, nullif(locale, '') AS locale,
+       nullif(locale_name, '') AS locale_name, nullif(description, '') AS description, transferred
+FROM written LEFT JOIN dated USING (date, dataset)
+WHERE family IS DISTINCT FROM ''
+  AND NOT regexp_matches(concat(family, type, locale, locale_name, description), '[\r\n]')
+"""

@@ -51,10 +51,9 @@ def load_table(data_dir: str | Path, name: str) -> pa.Table:
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            table = Path(data_dir) / f"{name}.parquet"
+        for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))
 
 

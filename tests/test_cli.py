@@ -37,9 +37,10 @@ def test_a_biweek_can_be_run_job_by_job_from_the_landing_folders(spark, run, fol
 
 def test_streams_and_the_audit_store_their_tables(spark, run, folder):
     assert run("export-days") == 0
-    assert run("stream", "live-sales", "--landing", folder.path) == 0
+    assert run("take-in", "--landing", folder.path) == 0
+    assert run("stream", "live-sales") == 0
     assert run("audit") == 0
-    for table in ("streams/live-sales/table", "audit/files", "audit/quarantine"):
+    for table in ("landed/rows-0", "streams/*/table/rows-0", "audit/files", "audit/quarantine"):
         assert spark.read.parquet(f"{folder}/{table}").count() > 0
 
 

@@ -7,14 +7,21 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.batches import Biweek
 from shelfcast.errors import PipelineError
+from shelfcast.functions.calendar import PERIOD
+from shelfcast.operators import indicators
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.medians import exact_medians
-from shelfcast.operators.subprime import build_subprime
+from shelfcast.operators.series import SERIES_ID, by_series
+from shelfcast.operators.stack_frame import attach_forecasts
+from shelfcast.operators.subprime import attach_holidays, attach_stores, build_subprime
+from shelfcast.plans.preprocess import uploaded_data
 from shelfcast.queries import features, ingest, operations, scaling, series, stacking
 from shelfcast.queries.features_sql import SUBPRIME_FEATURES
-from shelfcast.runtime import materialize, settings, shared_folder
-from shelfcast.sources.tables import read_retail_data
+from shelfcast.runtime import estimated_bytes, materialize, scratch_folder, settings, shared_folder
+from shelfcast.sources.tables import read_retail_data, read_table
+from shelfcast.sources.uploads import live_uploads
 from tests.support import assert_same_rows, bag, frame, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,6 +90,41 @@ def test_nothing_that_grows_with_the_chain_is_broadcast_unchecked(spark, awkward
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
+def shuffled_keys(rows: DataFrame) -> set[str]:
+    listed = re.findall(r"(?:SortMergeJoin|ShuffledHashJoin) \[(.*?)\]", plan_of(rows))
+    return set(re.findall(r"(\w+)#", " ".join(listed))) - {"join_route"}
+
+
+def test_small_lookups_are_broadcast_although_their_large_siblings_are_not(spark):
+    number = F.col("id")
+    rows = spark.range(30_000).select(
+        F.date_add(F.lit("2017-01-01"), (number % 9).cast("int")).alias("date"),
+        number.alias("store_nbr"),
+        *((number % 5).cast("string").alias(name) for name in ("family", "city", "state")),
+        (number % 5).cast("int").alias("cluster"),
+    )
+    predictions = by_series(rows).groupBy(*SERIES_ID, "date")
+    predictions = predictions.agg(F.avg("store_nbr").alias("predicted_mean"))
+    manifest = indicators.save_manifest(indicators.build_manifest(rows), scratch_folder(spark, "x"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert shuffled_keys(attach_forecasts(rows, predictions)) == {"date", "store_nbr"}
+        assert shuffled_keys(indicators.encode(rows, manifest)) == {"store_nbr_level"}
+
+
+def test_live_holidays_are_broadcast_although_the_live_sales_are_large(spark, medium_dir):
+    files, stores = (read_table(spark, medium_dir, name) for name in ("daily_files", "stores"))
+    data = uploaded_data(live_uploads(files), stores, [Biweek(2017, 13), Biweek(2017, 14)])
+    between = (estimated_bytes(data.holidays_events) + estimated_bytes(data.train)) // 4
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(between)}):
+        rows = attach_holidays(attach_stores(data.train, stores), data.holidays_events, PERIOD)
+        assert "hashpartitioning" not in plan_of(rows)
+
+
+def test_the_series_read_the_sales_once_more_after_their_summary(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert plan_of(series.family_series(spark, small_dir)).count("daily_sales.parquet") == 1
+
+
 def test_features_do_not_depend_on_partitioning_or_time_zone(spark, awkward_dir):
     data = read_retail_data(spark, awkward_dir)
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
