@@ -15,3 +15,7 @@ class InvalidPayload(PipelineError, ValueError):
 
 class AlreadyTrained(PipelineError):
     """The ensemble of this biweek exists and may be in service, so it is not replaced."""
+
+
+class InvalidArchive(PipelineError):
+    """An archive of series holds a file that cannot be read or assigned to a series."""
