@@ -70,15 +70,18 @@ def bounded_sample(
     Each ``identity`` is drawn at most once, so a flood of copies cannot fill the sample. Every
     value of ``balance_by`` may take an equal share.
     """
-    stratum = F.lit(0) if balance_by is None else F.xxhash64(balance_by)
-    wrapped = wrap(rows, stratum.alias("stratum"), F.xxhash64(identity).alias("draw"))
-    sizes = materialize(wrapped.groupBy("stratum").count())
-    share = limit / max(sizes.count(), 1)
+    draw = F.xxhash64(identity).alias("draw")
+    if balance_by is None:
+        wrapped, share = wrap(rows, draw, F.lit(rows.count()).alias("count")), limit
+        keys = ["draw"]
+    else:
+        wrapped = wrap(rows, draw, F.xxhash64(balance_by).alias("stratum"))
+        sizes, keys = materialize(wrapped.groupBy("stratum").count()), ["stratum", "draw"]
+        wrapped, share = lookup_join(wrapped, sizes, ["stratum"]), limit / max(sizes.count(), 1)
     # A uniform draw times the size of the stratum estimates the row's rank, without a sort.
     rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
-    drawn = lookup_join(wrapped, sizes, ["stratum"], "inner").where(rank <= share)
-    distinct = drawn.dropDuplicates(["stratum", "draw"])
-    return unwrap(distinct.orderBy(rank, "stratum", "draw").limit(limit))
+    drawn = wrapped.where(rank <= share).dropDuplicates(keys)
+    return unwrap(drawn.orderBy(rank, *keys).limit(limit))
 
 
 def merge_spans(intervals: DataFrame) -> DataFrame:
@@ -87,7 +90,9 @@ def merge_spans(intervals: DataFrame) -> DataFrame:
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")
     return (
-        intervals.select("row_key", "start", "end", opens.alias("opens"))
+        intervals.select("row_key", "start", "end")
+        .distinct()
+        .withColumn("opens", opens)
         .withColumn("span", F.sum("opens").over(in_order))
         .groupBy("row_key", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
