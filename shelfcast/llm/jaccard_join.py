@@ -2,7 +2,7 @@
 
 1. :mod:`~shelfcast.llm.shingle_sets` orders all shingles by rarity. Sets without a shared shingle
    in their prefix leave here.
-2. Copies collapse into one set with a count.
+2. Copies, and texts that differ only in shingles of their own, collapse into one set with a count.
 3. Each set goes to the homes of its prefix tokens. Most tokens of a family of near copies have
    the same home, so a set travels a few times, not once per token. A crowded home is cut into
    blocks, and each pair of blocks is one *tile* of bounded size.
@@ -10,6 +10,9 @@
    other. A pair is found once: in the home of its first common token. Tiles return link counts
    and a spanning forest, one row per set, and never the pairs.
 5. The forests are merged into components.
+
+Counting links takes every tile of a home. Components need fewer: neighbouring blocks are joined
+first, and after that only the sets outside a home's largest component are compared with the rest.
 """
 
 from contextlib import ExitStack
@@ -33,6 +36,8 @@ THRESHOLD = 0.75
 BLOCK_SETS = 1024
 BLOCK_TOKENS = 2**20
 
+# In a ring of up to three blocks, all are neighbours.
+_HAS_DISTANT_BLOCKS = "blocks > 3"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +46,7 @@ def jaccard_join(
     width: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     block_sets: int = BLOCK_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of word shingles are at least as similar as ``threshold``.
 
@@ -49,7 +55,7 @@ def jaccard_join(
 
     - ``doc_id``, ``row_key`` and ``n_shingles``;
     - ``component_id``: the smallest id that links lead to, the row's own included;
-    - ``n_links``: how many other rows it is linked with directly;
+    - ``n_links``: how many other rows it is linked with directly, if ``count_links``;
     - ``kept``: true for one row of each component, that of ``component_id``.
 
     A text of fewer than ``width`` words is one shingle; a null or blank one has none and no links.
@@ -61,56 +67,53 @@ def jaccard_join(
         raise ValueError("width must be positive, and threshold in (0, 1]")
     ratio = Fraction(threshold).limit_denominator(10**6)
     with ExitStack() as tables:
+
+        def stored(frame: DataFrame) -> DataFrame:
+            return tables.enter_context(staged(frame))
+
         # The shingle shuffle is the only large one; its disk is freed as soon as it is used up.
         with settings(docs.sparkSession, {_FREE_SHUFFLES: "true"}):
-            rows = tables.enter_context(staged(ordered_sets(docs, width, ratio)))
-        rows = rows.withColumn("copy_key", _copy_key(ratio))
-        candidates = rows.where(F.size("homes") > 0)
-        sets = tables.enter_context(staged(_collapse_copies(candidates)))
-        crowded = tables.enter_context(staged(_crowded_homes(sets, block_sets)))
-        found = (
-            _tiles(sets, crowded)
-            .groupBy("home", "low_block", "high_block")
-            .applyInArrow(lambda tile: _join_tile(tile, ratio), "node long, root long, links long")
-        )
-        found = tables.enter_context(staged(found))
+            rows = stored(ordered_sets(docs, width, ratio))
+        copy_key = F.array(F.get("homes", 0), F.xxhash64("n_shingles", "tokens"))
+        candidates = rows.where(F.size("homes") > 0).withColumn("copy_key", copy_key)
+        sets = stored(_collapse_copies(candidates))
+        visits = sets.drop("copy_key", "first")
+        visits = visits.withColumn("home", F.explode(F.array_distinct("homes")))
+        blocks = F.ceil(F.sum(_share_of_block(block_sets))).alias("blocks")
+        crowded = stored(visits.groupBy("home").agg(blocks).where("blocks > 1"))
+        visits = lookup_join(visits, crowded, ["home"]).fillna(1, "blocks")
+
+        found = stored(_search(_deal(visits, only_neighbours=not count_links), ratio))
         roots = smallest_reachable(found.where("root < node"), tables)
-        verdicts = tables.enter_context(staged(_verdicts(sets, found, roots)))
-        judged = lookup_join(candidates, verdicts, ["copy_key"]).unionByName(
-            rows.where(F.size("homes") == 0), allowMissingColumns=True
-        )
+        if not count_links and not crowded.where(_HAS_DISTANT_BLOCKS).isEmpty():
+            rest = _deal_outsiders(visits.where(_HAS_DISTANT_BLOCKS), roots, block_sets)
+            found = found.union(stored(_search(rest, ratio)))
+            edges = found.where("root < node").drop("links")
+            roots = smallest_reachable(edges.union(roots), tables)
+
+        judged = lookup_join(candidates, stored(_verdicts(sets, found, roots, ratio)), ["copy_key"])
+        judged = judged.unionByName(rows.where(F.size("homes") == 0), allowMissingColumns=True)
         keeper = F.coalesce("keeper", F.struct("row_key", "row_id"))
-        return materialize(
-            judged.select(
-                "row_key.doc_id",
-                "n_shingles",
-                keeper["row_key"]["doc_id"].alias("component_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                (keeper["row_id"] == F.col("row_id")).alias("kept"),
-                "row_key",
-            )
+        result = judged.select(
+            "row_key.doc_id",
+            "n_shingles",
+            keeper["row_key"]["doc_id"].alias("component_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+            (keeper["row_id"] == F.col("row_id")).alias("kept"),
+            "row_key",
         )
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that :func:`jaccard_join` keeps, with all their columns."""
-    return keep_rows(docs, jaccard_join(docs, width, threshold))
-
-
-def _copy_key(threshold: Fraction) -> Column:
-    """Equal for rows that are linked with each other and relate alike to all other rows.
-
-    Such rows have the same size and tokens. They may differ in shingles that nobody else has.
-    """
-    shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
-    alike = F.array(F.get("homes", 0), F.xxhash64("n_shingles", "tokens"))
-    linked = similar(shared, 2 * F.col("n_shingles"), threshold)
-    return F.when(linked, alike).otherwise(F.array("row_id"))
+    return keep_rows(docs, jaccard_join(docs, width, threshold, count_links=False))
 
 
 def _collapse_copies(rows: DataFrame) -> DataFrame:
+    """Rows of the same size and tokens relate alike to every other row, so one stands for all."""
     return rows.groupBy("copy_key").agg(
         F.min("row_id").alias("node"),
         F.min(F.struct("row_key", "row_id")).alias("first"),
@@ -119,25 +122,45 @@ def _collapse_copies(rows: DataFrame) -> DataFrame:
     )
 
 
-def _visits(sets: DataFrame) -> DataFrame:
-    return sets.drop("copy_key", "first").withColumn("home", F.explode(F.array_distinct("homes")))
+def _share_of_block(block_sets: int) -> Column:
+    return F.least(F.greatest(F.size("tokens") / BLOCK_TOKENS, F.lit(1 / block_sets)), F.lit(1))
 
 
-def _crowded_homes(sets: DataFrame, block_sets: int) -> DataFrame:
-    load = F.greatest(F.count("*") / block_sets, F.sum(F.size("tokens")) / BLOCK_TOKENS)
-    return _visits(sets).groupBy("home").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
+def _deal(visits: DataFrame, only_neighbours: bool) -> DataFrame:
+    """Give each visit its ``block``, and the blocks that it ``meets``: all, or those beside it."""
+    block, blocks = F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")
+    ring = F.array_distinct(F.array(*(F.pmod(block + step, blocks) for step in (-1, 0, 1))))
+    meets = ring if only_neighbours else F.sequence(F.lit(0), blocks - 1)
+    return visits.withColumns({"block": block, "meets": meets})
 
 
-def _tiles(sets: DataFrame, crowded: DataFrame) -> DataFrame:
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        lookup_join(_visits(sets), crowded, ["home"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("at_home", F.transform("homes", lambda home: home == F.col("home")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("low_block", F.least("block", "other"))
-        .withColumn("high_block", F.greatest("block", "other"))
-        .drop("homes", "blocks", "other")
+def _deal_outsiders(visits: DataFrame, roots: DataFrame, block_sets: int) -> DataFrame:
+    """Blocks outside a home's largest component meet all blocks; those inside meet only them."""
+    visits = lookup_join(visits, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    loads = visits.groupBy("home", "root").agg(F.sum(_share_of_block(block_sets)).alias("load"))
+    homes = loads.groupBy("home").agg(
+        F.max(F.struct("load", "root"))["root"].alias("largest"),
+        F.ceil(F.max("load")).alias("inner"),
+        F.ceil(F.sum("load") - F.max("load")).alias("outer"),
+    )
+    inside, draw, outer = F.col("root") == F.col("largest"), F.xxhash64("node"), F.col("outer")
+    block = F.when(inside, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
+    meets = F.sequence(F.lit(0), outer - 1 + F.when(inside, 0).otherwise(F.col("inner")))
+    divided = lookup_join(visits, materialize(homes.where(outer > 0)), ["home"], "inner")
+    return divided.withColumns({"block": block, "meets": meets})
+
+
+def _search(dealt: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each tile and linked set ``node``: its ``root`` and its ``links`` within the tile."""
+    tile = ("home", "low_block", "high_block")
+    members = dealt.withColumn("other", F.explode("meets")).select(
+        *("home", "block", "node", "copies", "n_shingles", "tokens", "weights"),
+        F.transform("homes", lambda home: home == F.col("home")).alias("at_home"),
+        F.least("block", "other").alias("low_block"),
+        F.greatest("block", "other").alias("high_block"),
+    )
+    return members.groupBy(*tile).applyInArrow(
+        lambda sets: _join_tile(sets, threshold), "node long, root long, links long"
     )
 
 
@@ -175,13 +198,17 @@ def _renumber(tile: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]
     return sets, flat(tile["weights"])[example[useful]], at_home[useful]
 
 
-def _verdicts(sets: DataFrame, found: DataFrame, roots: DataFrame) -> DataFrame:
-    """For each ``copy_key``, the first row of its component and the links of each of its rows."""
+def _verdicts(sets: DataFrame, found: DataFrame, roots: DataFrame, ratio: Fraction) -> DataFrame:
+    """For each linked ``copy_key``, the first row of its component and the links of each row."""
+    shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+    among_copies = F.when(similar(shared, 2 * F.col("n_shingles"), ratio), F.col("copies") - 1)
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = sets.join(links, "node", "left").join(roots, "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
-    n_links = F.zeroifnull("links") + F.col("copies") - 1
-    return lookup_join(rooted, keepers, ["root"], "inner").select(
-        "copy_key", "keeper", n_links.alias("n_links")
+    linked = (
+        sets.join(links, "node", "left")
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+        .withColumn("n_links", F.zeroifnull("links") + F.zeroifnull(among_copies))
+        .where("n_links > 0")
     )
+    keepers = linked.groupBy("root").agg(F.min("first").alias("keeper"))
+    return lookup_join(linked, keepers, ["root"], "inner").select("copy_key", "keeper", "n_links")
