@@ -6,6 +6,7 @@ document are judged in its own row, without exploding and regrouping them.
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -19,34 +20,32 @@ class Forest:
     """The nodes of all trees, numbered together. Both children of a leaf are the leaf itself."""
 
     depth: int
-    roots: list[int]
-    feature: list[int]
-    threshold: list[float]
-    left: list[int]
-    right: list[int]
-    positive_share: list[float]
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    positive_share: np.ndarray
 
     def probability(self, features: Column) -> Column:
         """The mean over the trees of the share of label 1 in the leaf that ``features`` reach."""
 
         def descend(node: Column, _level: Column) -> Column:
-            value = F.get(features, _pick(self.feature, "int", node))
-            goes_left = value <= _pick(self.threshold, "double", node)
-            left, right = _pick(self.left, "int", node), _pick(self.right, "int", node)
-            return F.when(goes_left, left).otherwise(right)
+            goes_left = F.get(features, _pick(self.feature, node)) <= _pick(self.threshold, node)
+            return F.when(goes_left, _pick(self.left, node)).otherwise(_pick(self.right, node))
 
         def add_vote(votes: Column, root: Column) -> Column:
             leaf = F.aggregate(F.array_repeat(F.lit(0), self.depth), root, descend)
-            return votes + _pick(self.positive_share, "double", leaf)
+            return votes + _pick(self.positive_share, leaf)
 
-        return F.aggregate(_constant(self.roots, "int"), F.lit(0.0), add_vote) / len(self.roots)
+        return F.aggregate(F.lit(self.roots), F.lit(0.0), add_vote) / len(self.roots)
 
 
 def train_forest(examples: DataFrame, n_trees: int, depth: int, seed: int) -> Forest:
     """Fit the boolean ``label`` to the array ``features``. No examples give probability 1."""
     overall = examples.agg(F.avg(F.col("label").cast("double"))).first()[0]
     if overall is None:
-        return Forest(0, [0], [0], [0.0], [0], [0], [1.0])
+        return _forest(0, [0], [(0, 0.0, 0, 0, 1.0)])
     spark = examples.sparkSession
     rows = examples.select(
         array_to_vector("features").alias("features"), F.col("label").cast("double")
@@ -58,23 +57,24 @@ def train_forest(examples: DataFrame, n_trees: int, depth: int, seed: int) -> Fo
     nodes = spark.read.parquet((folder / "data").path).select("treeID", "nodeData.*").collect()
     nodes.sort(key=lambda node: (node.treeID, node.id))
     number = {(node.treeID, node.id): at for at, node in enumerate(nodes)}
-    # A tree whose bootstrap sample is empty has no counts, and votes for the overall share.
-    counts = [node.impurityStats for node in nodes]
-    return Forest(
-        depth=depth,
-        roots=[number[tree, 0] for tree in range(n_trees)],
-        feature=[max(node.split.featureIndex, 0) for node in nodes],
-        threshold=[(node.split.leftCategoriesOrThreshold or [0.0])[0] for node in nodes],
-        left=[number.get((node.treeID, node.leftChild), at) for at, node in enumerate(nodes)],
-        right=[number.get((node.treeID, node.rightChild), at) for at, node in enumerate(nodes)],
-        positive_share=[sum(count[1:]) / sum(count) if any(count) else overall for count in counts],
-    )
-
-
-def _constant(values: list, kind: str) -> Column:
-    """One literal for the whole array, which Spark folds, instead of one for each element."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
-
-
-def _pick(values: list, kind: str, index: Column) -> Column:
-    return F.get(_constant(values, kind), index)
+    table = [
+        (
+            max(node.split.featureIndex, 0),
+            (node.split.leftCategoriesOrThreshold or [0.0])[0],
+            number.get((node.treeID, node.leftChild), at),
+            number.get((node.treeID, node.rightChild), at),
+            # A tree whose bootstrap sample is empty votes for the overall share.
+            sum(counts[1:]) / sum(counts) if any(counts := node.impurityStats) else overall,
+        )
+        for at, node in enumerate(nodes)
+    ]
+    return _forest(depth, [number[tree, 0] for tree in range(n_trees)], table)
+
+
+def _forest(depth: int, roots: list[int], nodes: list[tuple]) -> Forest:
+    kinds = (np.int32, np.int32, float, np.int32, np.int32, float)
+    return Forest(depth, *map(np.array, [roots, *zip(*nodes)], kinds))
+
+
+def _pick(values: np.ndarray, index: Column) -> Column:
+    return F.get(F.lit(values), index)
