@@ -1,21 +1,29 @@
-"""Drop redelivered rows from a stream."""
+"""Drop redelivered rows from a stream, with a table instead of streaming state."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast import schemas
+from shelfcast.sources.files import Location
 
-def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass each row on once, however late its copies come. Rows with equal ``keys`` are copies.
 
-    Streaming deduplication sends every copy of a key to the same task. Copies within an Arrow
-    batch are therefore dropped where they are read, so a flood of one row is not shuffled.
-    """
-
-    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+def store_new_rows(
+    batch: DataFrame, batch_id: int, keys: Sequence[str], day: Column, table: Location
+) -> DataFrame:
+    """Append the rows whose ``keys`` no earlier micro-batch had to ``table``, and return them.
 
-    return rows.mapInArrow(distinct_within, rows.schema).dropDuplicates(list(keys))
+    Copies within the batch collapse before the shuffle. Copies share their ``day``, by which the
+    stored rows are sorted, so only the days of this batch are looked up. A repeated micro-batch
+    writes over its own rows.
+    """
+    rows = batch.withColumn("day", day).distinct()
+    schema, own = rows.schema, table / f"batch={batch_id}"
+    if batch_id:
+        days = [value for (value,) in batch.select(day).distinct().collect()]
+        stored = table.read_parquet(schemas.schema(schema, batch=schemas.LONG))
+        earlier = stored.where((F.col("batch") < batch_id) & F.col("day").isin(days))
+        rows = rows.join(earlier, list(keys), "left_anti")
+    own.write_parquet(rows.sortWithinPartitions("day"))
+    return own.read_parquet(schema).drop("day")

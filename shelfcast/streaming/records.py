@@ -1,25 +1,25 @@
 """Streams of job entries, registry writes and published errors.
 
-Rows count however late they come, so none of these streams has a watermark. Their state is one
-small row per entry, model or five-minute window. Entries and windows never stop coming, so read
-those from a session :func:`~shelfcast.streaming.sinks.with_state_on_disk`.
+Rows count however late they come, so none of these streams has a watermark. The five-minute windows
+never stop growing, so read the errors from a session
+:func:`~shelfcast.streaming.sinks.with_state_on_disk`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.job_reports import ENTRY_KEY, POINTER_KEY, current_pointers, typed_entries
+from shelfcast.operators.job_reports import POINTER_KEY, current_pointers, typed_entries
 from shelfcast.operators.metrics import five_minute_maxima
 from shelfcast.sources.files import Location
-from shelfcast.streaming.copies import drop_copies
-from shelfcast.streaming.sinks import append_stream, day_part, upsert_stream
+from shelfcast.streaming.sinks import append_distinct, day_part, upsert_stream
 
 REGISTRY_PARTITIONS = 16
 
 
 def keep_job_log(entries: DataFrame, folder: Location) -> DataFrame:
     """Append each job entry once to a typed job log."""
-    return append_stream(typed_entries(drop_copies(entries, ENTRY_KEY)), folder)
+    keys = ("environment", "job_type", "completed_at")
+    return append_distinct(typed_entries(entries), folder, keys, F.to_date("completed_at"))
 
 
 def keep_registry(writes: DataFrame, folder: Location) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from shelfcast.runtime import materialize, scratch_scope, small_frame
 from shelfcast.sources.files import Location
 from shelfcast.sources.versioned import VersionedTable
+from shelfcast.streaming.copies import store_new_rows
 
 # Settings for a stream whose state grows with its input. Micro-batches are few and large, so the
 # stores are closed after each instead of holding on to native memory once the stream has ended.
@@ -46,13 +47,28 @@ def _drain(writer: DataStreamWriter, folder: Location) -> None:
         query.stop()
 
 
+def _stored(folder: Location, schema: StructType) -> DataFrame:
+    table = folder / "table"
+    return table.read_parquet(schema) if table.exists() else small_frame(folder.spark, [], schema)
+
+
 def append_stream(rows: DataFrame, folder: Location, *partition_by: str) -> DataFrame:
     """Append each row of a stream exactly once."""
     writer = rows.writeStream.format("parquet").option("path", (folder / "table").path)
     _drain(writer.partitionBy(*partition_by), folder)
-    if not (folder / "table").exists():
-        return small_frame(folder.spark, [], rows.schema)
-    return (folder / "table").read_parquet(rows.schema)
+    return _stored(folder, rows.schema)
+
+
+def append_distinct(
+    rows: DataFrame, folder: Location, keys: Sequence[str], day: Column
+) -> DataFrame:
+    """Append the first of all rows with equal ``keys``, however late its copies come."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_new_rows(batch, batch_id, keys, day, folder / "table")
+
+    _drain(rows.writeStream.foreachBatch(store), folder)
+    return _stored(folder, rows.schema)
 
 
 def merge_stream(
@@ -61,18 +77,20 @@ def merge_stream(
     schema: StructType,
     part: Column,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, batch_id: batch,
 ) -> DataFrame:
     """Replace the parts that each micro-batch touches by ``merge(stored rows, changes)``.
 
     ``part`` numbers the parts of the :class:`VersionedTable`, for changes and stored rows alike.
     The table records the id of its last micro-batch, so each takes effect exactly once.
+    ``prepare`` turns a micro-batch and its id into changes.
     """
     table = VersionedTable(folder / "table", schema, part)
 
     @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         # A repeated micro-batch is computed too, because that commits the stream's state.
-        changed = materialize(batch)
+        changed = materialize(prepare(batch, batch_id))
         parts = [number for (number,) in changed.select(part).distinct().collect()]
         if parts and batch_id != table.note:
             table.replace(parts, merge(table.read(parts), changed), batch_id)
