@@ -8,7 +8,10 @@ from shelfcast.sources.files import Location
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -XX:MetaspaceSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         # The jobs are too short to repay the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
