@@ -12,7 +12,7 @@ from shelfcast.operators.arrivals import (
     gate_notices,
 )
 from shelfcast.sources.files import Location
-from shelfcast.streaming.sinks import day_part, upsert_stream
+from shelfcast.streaming.sinks import upsert_stream
 
 
 def _progress(events: DataFrame) -> DataFrame:
