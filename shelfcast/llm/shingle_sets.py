@@ -63,11 +63,13 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """
     texts = docs.select(row_key(), text_bytes().alias("text"))
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = max(2 * task_count(docs.sparkSession), total // TEXT_BYTES_PER_BUCKET)
+    tasks = task_count(docs.sparkSession)
+    buckets = tasks * max(1, round(total / TEXT_BYTES_PER_BUCKET / tasks))
     # The sort makes a repeated task cut the same chunks as its first attempt.
     return (
         texts.sortWithinPartitions("row_key")
         .mapInArrow(partial(_ask, width=width, buckets=buckets), _QUESTIONS)
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_answer, _ANSWERS)
         .groupBy("chunk")
