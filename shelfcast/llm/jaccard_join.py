@@ -29,7 +29,7 @@ from shelfcast.llm.rows import keep_rows
 from shelfcast.llm.set_trie import SetTrie, similar
 from shelfcast.llm.shingle_sets import ordered_sets
 from shelfcast.operators.joins import lookup_join
-from shelfcast.runtime import materialize, settings, staged
+from shelfcast.runtime import materialize, settings, staged, task_count
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -159,6 +159,8 @@ def _search(dealt: DataFrame, threshold: Fraction) -> DataFrame:
         F.least("block", "other").alias("low_block"),
         F.greatest("block", "other").alias("high_block"),
     )
+    # Tiles are small in bytes but costly, so adaptive execution must not merge their tasks.
+    members = members.repartition(task_count(dealt.sparkSession), *tile)
     return members.groupBy(*tile).applyInArrow(
         lambda sets: _join_tile(sets, threshold), "node long, root long, links long"
     )
