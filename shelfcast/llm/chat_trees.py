@@ -1,13 +1,14 @@
 """Format conversations as prefix trees, so that shared opening turns are computed once.
 
-Sorting conversations by their turns puts them in the depth-first order of their trie. A task
-therefore streams through them, and appends only the turns in which each differs from the one
-before. Subtrees too large for one task, such as all chats under one system prompt, are first dealt
-into groups by their next turn.
+Sorting conversations by the hashes of their turns puts them in the depth-first order of their trie.
+That order is worked out without the texts, and subtrees too large for one task, such as all chats
+under one system prompt, are dealt into groups by their next turn. A task then streams through its
+groups, and appends only the turns in which each conversation differs from the one before.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -57,26 +58,18 @@ def format_chat_trees(
     ordered by role and text, and repeated rows are repeated turns. Rows without ``conv_id`` form
     one conversation. Other columns are ignored, and no rows give no rows.
     """
-    entry = F.struct(
-        F.col("turn").isNull().alias("unnumbered"),
-        F.col("turn").alias("turn"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
+    rows = turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    chats = turns.groupBy(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("chat"))
-    chats = chats.agg(F.sort_array(F.collect_list(entry)).alias("entries")).select(
-        "chat",
-        F.col("entries.role").alias("roles"),
-        F.col("entries.text").alias("texts"),
-        F.transform("entries", lambda turn: F.xxhash64(turn["role"], turn["text"])).alias("path"),
-    )
-    crowded = _groups_in_large_trees(chats, max_tokens * _GROUP_BYTES_PER_TOKEN)
+    routes = _routes(rows, max_tokens * _GROUP_BYTES_PER_TOKEN)
     ordered = (
-        chats.join(crowded, "chat", "left")
-        .withColumn("group", F.coalesce("group", F.get("path", 0)))
+        lookup_join(rows, routes, ["chat"])
+        .withColumn("group", F.coalesce("group", F.xxhash64("chat")))
         .repartition("group")
-        .sortWithinPartitions("group", "path", "chat")
-        .select("group", "chat.conv_id", "roles", "texts")
+        .sortWithinPartitions("group", "place", "chat", F.asc_nulls_last("turn"), "role", "text")
+        .select("group", "chat.conv_id", "role", "text")
     )
     pack = partial(_pack, max_tokens=max_tokens)
     return _map_records(ordered, pack, _TREES, template, vocabulary)
@@ -94,51 +87,51 @@ def read_conversations(
     return _map_records(trees, _unpack, _READ_BACK, template, vocabulary)
 
 
-def _groups_in_large_trees(chats: DataFrame, group_bytes: int) -> DataFrame:
-    """A ``group`` for each chat whose first turn opens more than ``group_bytes`` of chats.
+def _routes(rows: DataFrame, group_bytes: int) -> DataFrame:
+    """For each chat that shares its first turn: its ``group``, and its ``place`` depth first.
 
-    Below its deepest prefix of that weight, the chat follows its next turn into one of as many
-    groups as the weight needs. Chats that end there are dealt by id.
+    A prefix needs one group per ``group_bytes`` of the chats below it. After its deepest prefix
+    that needs several, a chat follows its next turn into one of them, or its id if it ends there.
     """
-    weight = F.aggregate(
-        "texts",
-        F.lit(0).cast("long"),
-        lambda total, text: total + F.octet_length(text) + _TURN_OVERHEAD_BYTES,
-    )
-    steps = chats.select("chat", "path", weight.alias("weight"))
-    steps = steps.select("chat", "weight", F.posexplode("path").alias("depth", "turn"))
-    along = Window.partitionBy("chat").orderBy("depth")
-    steps = steps.select(
-        "chat",
-        "weight",
-        "depth",
-        F.bit_xor(F.xxhash64("depth", "turn")).over(along).alias("prefix"),
-        F.coalesce(F.lead("turn").over(along), F.xxhash64("chat")).alias("onward"),
+    in_chat = Window.partitionBy("chat")
+    along = in_chat.orderBy("depth")
+    size = F.octet_length("text") + _TURN_OVERHEAD_BYTES
+    steps = (
+        rows.select("chat", "turn", F.xxhash64("role", "text").alias("hash"), size.alias("size"))
+        .withColumn("depth", F.row_number().over(in_chat.orderBy(F.asc_nulls_last("turn"), "hash")))
+        .select(
+            *("chat", "depth", "hash"),
+            F.sum("size").over(in_chat).alias("weight"),
+            F.bit_xor(F.xxhash64("depth", "hash")).over(along).alias("prefix"),
+            F.coalesce(F.lead("hash").over(along), F.xxhash64("chat")).alias("onward"),
+        )
     )
     with staged(steps) as steps:
-        needed = F.ceil(F.sum("weight") / group_bytes).alias("n_groups")
-        with staged(steps.groupBy("prefix").agg(needed).where("n_groups > 1")) as heavy:
+        prefixes = steps.groupBy("prefix", "depth").agg(
+            F.count("*").alias("n_chats"), F.ceil(F.sum("weight") / group_bytes).alias("n_groups")
+        )
+        with staged(prefixes.where("n_chats > 1 AND (depth = 1 OR n_groups > 1)")) as shared:
             group = F.xxhash64("prefix", F.pmod("onward", "n_groups"))
-            below = lookup_join(steps, heavy, ["prefix"], "inner").groupBy("chat")
-            return materialize(below.agg(F.max_by(group, "depth").alias("group")))
+            chats = lookup_join(steps, shared, ["prefix", "depth"]).groupBy("chat")
+            chats = chats.agg(
+                F.max_by(group, F.when(F.col("n_chats") > 1, F.col("depth"))).alias("group"),
+                F.sort_array(F.collect_list(F.struct("depth", "hash")))["hash"].alias("path"),
+            )
+            place = F.row_number().over(Window.partitionBy("group").orderBy("path", "chat"))
+            sharing = chats.where(F.col("group").isNotNull())
+            return materialize(sharing.select("chat", "group", place.alias("place")))
 
 
 def _map_records(
     rows: DataFrame, convert, schema: str, template: ChatTemplate, vocabulary: str | None
 ) -> DataFrame:
-    """Stream the records of each partition through ``convert(records, codec)``."""
+    """Stream each partition through ``convert(batches, codec)``, which yields records."""
     ranks: Broadcast = rows.sparkSession.sparkContext.broadcast(load_ranks(vocabulary))
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            record
-            for batch in batches
-            for first in range(0, len(batch), _RECORDS_AT_ONCE)
-            for record in batch.slice(first, _RECORDS_AT_ONCE).to_pylist()
-        )
         results = []
-        for result in convert(records, TurnCodec(ranks.value, template)):
+        for result in convert(batches, TurnCodec(ranks.value, template)):
             results.append(result)
             if len(results) == _RECORDS_AT_ONCE:
                 yield pa.RecordBatch.from_pylist(results, arrow_schema)
@@ -185,13 +178,14 @@ def _visible(node: dict) -> list[dict]:
     return [*spans, {"start": node["start"], "end": node["end"]}]
 
 
-def _pack(chats: Iterable[dict], codec: TurnCodec, max_tokens: int) -> Iterator[dict]:
+def _pack(batches: Iterable[pa.RecordBatch], codec: TurnCodec, max_tokens: int) -> Iterator[dict]:
     tree, group = _Tree(), None
     previous: list[Turn] = []
     encoded: list[tuple[list, list]] = []
-    for chat in chats:
-        turns = list(zip(chat["roles"], chat["texts"]))
-        limit = min(len(turns), len(previous)) if chat["group"] == group else 0
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (own_group, conv_id), own in groupby(rows, key=lambda row: row[:2]):
+        turns = [row[2:] for row in own]
+        limit = min(len(turns), len(previous)) if own_group == group else 0
         shared = next((at for at in range(limit) if turns[at] != previous[at]), limit)
         encoded[shared:] = map(codec.encode, turns[shared:])
         added = sum(len(tokens) for tokens, _ in encoded[shared:])
@@ -199,22 +193,22 @@ def _pack(chats: Iterable[dict], codec: TurnCodec, max_tokens: int) -> Iterator[
             if tree.conversations:
                 yield vars(tree)
             tree, shared = _Tree(), 0
-        tree.add(chat["conv_id"], encoded, shared)
-        previous, group = turns, chat["group"]
+        tree.add(conv_id, encoded, shared)
+        previous, group = turns, own_group
     if tree.conversations:
         yield vars(tree)
 
 
-def _unpack(trees: Iterable[dict], codec: TurnCodec) -> Iterator[dict]:
-    for tree in trees:
+def _unpack(batches: Iterable[pa.RecordBatch], codec: TurnCodec) -> Iterator[dict]:
+    for tree in (tree for batch in batches for tree in batch.to_struct_array()):
         tokens, positions, mask = (
-            np.array(tree[name]) for name in ("tokens", "position_ids", "loss_mask")
+            np.asarray(tree[name].values) for name in ("tokens", "position_ids", "loss_mask")
         )
-        shared = np.zeros(len(tokens), bool)
-        for node in tree["nodes"]:
+        nodes, shared = tree["nodes"].as_py(), np.zeros(len(tokens), bool)
+        for node in nodes:
             shared[node["start"] : node["end"]] = node["n_conversations"] > 1
-        for chat in tree["conversations"]:
-            spans = _visible(tree["nodes"][chat["node"]])
+        for chat in tree["conversations"].as_py():
+            spans = _visible(nodes[chat["node"]])
             seen = np.concatenate([np.arange(span["start"], span["end"]) for span in spans])
             if not np.array_equal(positions[seen], np.arange(len(seen))):
                 raise ValueError(f"conversation {chat['conv_id']} has broken position ids")
