@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from shelfcast.llm.tables import read_table
 from shelfcast.runtime import materialize
@@ -41,6 +43,26 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
     assert len({(row.shard, row.slot) for row in result}) == len(result)
 
 
+ODD_ROWS = [(None, None), (1, None), (2, ""), (3, "a tie"), (3, "a tie"), (None, "a tie")]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", []),
+        ("near_duplicates", ODD_ROWS[:4]),
+        ("decontamination", ODD_ROWS),
+        ("source_mixing", [*ODD_ROWS[3:], (None, "a tie")]),
+        ("sharding", ODD_ROWS),
+    ],
+)
+def test_each_stage_alone_on_rows_that_are_mostly_null(spark, tmp_path, name, expected):
+    folder = write_corpus(tmp_path, documents=ODD_ROWS, benchmark=[(None, None)])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, read_table(spark, folder, "documents"), folder).collect()
+    assert Counter(row[:2] for row in result) == Counter(expected)
+
+
 def test_the_pipeline_fills_all_shards_evenly(spark, medium_dir):
     shards = corpus_pipeline.run(spark, medium_dir).toPandas()
     sizes = shards.text.map(lambda text: len(text.encode()) + 8)
