@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join
-from shelfcast.runtime import materialize
+from shelfcast.runtime import broadcast_limit, estimated_bytes, materialize
+
+# The 64-bit cells of the bitmap that stands in for a list of keys too long to broadcast.
+BITMAP_CELLS = 2**21
 
 
 def text_bytes() -> Column:
@@ -53,7 +56,7 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     losing = materialize(verdicts.where(~F.col("all_stay")).drop("all_stay"))
     wrapped = wrap(docs, row_key())
-    kept = lookup_join(wrapped, losing.select("row_key"), ["row_key"], "left_anti").select("row")
+    kept = _without_keys(wrapped, losing.select("row_key")).select("row")
     repeated = losing.where("one_stays").select("row_key")
     if not repeated.isEmpty():
         copies = lookup_join(wrapped, materialize(repeated), ["row_key"], "left_semi")
@@ -62,6 +65,19 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return unwrap(kept)
 
 
+def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on ``row_key``. If it needs a shuffle, only rows that may match take part."""
+    if estimated_bytes(keys) <= broadcast_limit(keys.sparkSession):
+        return rows.join(F.broadcast(keys), "row_key", "left_anti")
+    cell = F.pmod(F.xxhash64("row_key"), F.lit(BITMAP_CELLS)).alias("cell")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("row_key"), F.lit(64)))
+    bitmap = materialize(keys.groupBy(cell).agg(F.bit_or(bit).alias("bits")))
+    tested = rows.select("*", cell).join(F.broadcast(bitmap), "cell", "left")
+    may_match = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    cleared = lookup_join(tested.where(may_match), keys, ["row_key"], "left_anti")
+    return tested.where(~may_match).unionByName(cleared)
+
+
 def bounded_sample(
     rows: DataFrame, identity: Column, limit: int, balance_by: Column | None = None
 ) -> DataFrame:

@@ -3,8 +3,10 @@ from contextlib import ExitStack
 
 from pyspark.sql import functions as F
 
+from shelfcast.llm import rows as rows_module
 from shelfcast.llm.components import smallest_reachable
-from shelfcast.llm.rows import bounded_sample
+from shelfcast.llm.rows import bounded_sample, keep_rows, row_key
+from shelfcast.runtime import settings
 from tests.support import bag, frame
 
 
@@ -21,6 +23,14 @@ def test_a_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
     assert min(Counter(row.kind for row in first).values()) > 40
 
 
+def test_rows_that_only_share_a_bit_with_a_dropped_one_stay(spark, monkeypatch):
+    monkeypatch.setattr(rows_module, "BITMAP_CELLS", 2)
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    decisions = docs.select(row_key(), (F.col("doc_id") % 3 > 0).alias("kept"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(keep_rows(docs, decisions)) == bag((at, "a") for at in range(300) if at % 3)
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = [(node * 37) % 101 for node in range(40)]
     edges = [*zip(path, path[1:]), *((900, spoke) for spoke in range(200, 500))]
