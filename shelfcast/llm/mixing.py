@@ -26,8 +26,7 @@ from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import materialize, small_frame, staged
 
 MIN_BLOCK_SIZE = 8192
-# Blocks grow with the corpus so that there are about this many at most. That bounds the running
-# sums over one source's blocks.
+# Blocks grow with the corpus so that there are about this many at most.
 MAX_BLOCKS = 2**24
 BLOCKS_PER_SHARD = 256
 MIN_SHARDS = 8
@@ -104,7 +103,7 @@ def mix_sources(
         block_size = max(block_size, math.ceil(max(sum(sizes), sum(targets)) / MAX_BLOCKS))
         n_blocks = [max(1, math.ceil(source_size / block_size)) for source_size in sizes]
         epochs = [divmod(round(target), max(whole, 1)) for target, whole in zip(targets, sizes)]
-        layout = per_source("n_blocks long, rest long", n_blocks, [rest for _, rest in epochs])
+        layout = per_source("n_blocks long, room long", n_blocks, [rest for _, rest in epochs])
         block = F.pmod("draw", "n_blocks")
         last = materialize(_last_blocks(measured.join(layout, "number").withColumn("block", block)))
 
@@ -195,13 +194,21 @@ class SplittingTree:
         return strides, shifts
 
 
+def _narrow(rows: DataFrame, unit: str) -> DataFrame:
+    """The rows of the one ``unit`` in which each source's ``room`` runs out, and what is left."""
+    units = rows.groupBy("number", "room", unit).agg(F.sum("size").alias("held"))
+    before = F.sum("held").over(Window.partitionBy("number").orderBy(unit)) - F.col("held")
+    last = units.withColumn("room", F.col("room") - before).where("room > 0 AND room <= held")
+    return rows.drop("room").join(F.broadcast(last.drop("held")), ["number", unit])
+
+
 def _last_blocks(measured: DataFrame) -> DataFrame:
-    """For each source with a partial epoch, the ``block`` that ends it, and the draws it takes."""
-    blocks = measured.groupBy("number", "rest", "block").agg(F.sum("size").alias("held"))
-    before = F.sum("held").over(Window.partitionBy("number").orderBy("block")) - F.col("held")
-    last = blocks.withColumn("room", F.col("rest") - before).where("room > 0 AND room <= held")
-    # At most one block per source qualifies.
-    inside = measured.join(F.broadcast(last.select("number", "block", "room")), ["number", "block"])
+    """For each source with a partial epoch, the ``block`` that ends it, and the draws it takes.
+
+    It is located among stretches of blocks first, so no task sums all blocks of a large source.
+    """
+    stretch = F.floor(F.col("block") / F.ceil(F.sqrt("n_blocks")))
+    inside = _narrow(_narrow(measured.withColumn("stretch", stretch), "stretch"), "block")
     documents = inside.groupBy("number", "block", "room", "draw").agg(F.sum("size").alias("size"))
     return documents.groupBy("number").applyInPandas(
         _fill, "number int, block long, only array<long>"
