@@ -47,7 +47,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents until each source has its share, and shuffle them.
 
-    A null source is a source. Texts without words go, and repeated rows are taken together.
+    A null source is a source. Texts without words go, and repeated rows are each drawn alone.
     """
     weights = recipe.source_weights(docs)
     return mix_sources(docs, weights, recipe.MIX_BUDGET, recipe.MAX_EPOCHS).rows

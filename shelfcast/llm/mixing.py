@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.llm.arrays import ranges
-from shelfcast.llm.rows import unwrap, wrap
+from shelfcast.llm.rows import number_copies, unwrap, wrap
 from shelfcast.llm.tokens import SPACED_WORD
 from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import materialize, small_frame, staged
@@ -70,9 +70,9 @@ def mix_sources(
     rows and seed give the same mix under any partitioning.
 
     A null source is the key ``None``. Sources without a positive weight and rows without size,
-    such as null or blank texts, are left out. Rows of one source with the same identity all count,
-    and are taken or left together as one document. Long texts are never cut. All columns pass
-    through unchanged, whatever their names. No rows give an empty mix.
+    such as null or blank texts, are left out. Rows that are repeated or share an identity are each
+    drawn alone, so a flood of one row meets its target and spreads over the shards. Long texts are
+    never cut. All columns pass through unchanged, whatever their names. No rows give an empty mix.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("budget must not be negative, and max_epochs must be positive")
@@ -93,6 +93,7 @@ def mix_sources(
     rows = wrap(docs.where(has_size), F.col("source"), size.cast("long").alias("size"), draw)
     rows = rows.join(per_source("name string", sources), F.col("source").eqNullSafe(F.col("name")))
     with staged(rows.select("number", "draw", "size")) as measured:
+        rows, measured = _draw_repeats_apart(rows.select("row", *measured.columns), measured)
         totals = dict(measured.groupBy("number").agg(F.sum("size")).collect())
         sizes = [totals.get(number, 0) for number in range(len(sources))]
         targets = capped_shares(
@@ -194,6 +195,22 @@ class SplittingTree:
         return strides, shifts
 
 
+def _draw_repeats_apart(rows: DataFrame, measured: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give rows that share a ``draw`` one each, alike in ``rows`` and in their narrow copy."""
+    keys = ["number", "draw"]
+    shared = materialize(measured.groupBy(*keys).count().where("count > 1").select(*keys))
+    if shared.isEmpty():
+        return rows, measured
+    repeats = lookup_join(rows, shared, keys, "left_semi")
+    repeats = number_copies(repeats.withColumn("draw", F.xxhash64("draw", F.to_json("row"))), keys)
+    redrawn = materialize(repeats.withColumn("draw", F.xxhash64("draw", "copy")))
+
+    def with_new_draws(old: DataFrame) -> DataFrame:
+        return lookup_join(old, shared, keys, "left_anti").unionByName(redrawn.select(old.columns))
+
+    return with_new_draws(rows), with_new_draws(measured)
+
+
 def _narrow(rows: DataFrame, unit: str) -> DataFrame:
     """The rows of the one ``unit`` in which each source's ``room`` runs out, and what is left."""
     units = rows.groupBy("number", "room", unit).agg(F.sum("size").alias("held"))

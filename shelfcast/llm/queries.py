@@ -12,7 +12,7 @@ from shelfcast.llm.language import identify_language
 from shelfcast.llm.line_dedup import remove_repeated_lines
 from shelfcast.llm.mixing import mix_sources, word_count
 from shelfcast.llm.quality import score_quality, train_quality_model
-from shelfcast.llm.rows import span_total, text_bytes
+from shelfcast.llm.rows import number_copies, span_total, text_bytes
 from shelfcast.llm.secret_scan import scan_secrets, train_secret_filter
 from shelfcast.llm.sharding import assign_shards, record_bytes
 from shelfcast.llm.tables import read_table
@@ -104,15 +104,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
-    docs = materialize(
-        read_table(spark, data_dir, "documents").select(
-            "doc_id",
-            "source",
-            word_count().alias("size"),
-            F.xxhash64("doc_id", "text").alias("identity"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
+    sized = read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", word_count().alias("size"), F.xxhash64("text").alias("text_hash")
     )
+    docs = materialize(number_copies(sized, sized.columns)).withColumn("identity", F.struct("*"))
     mix = mix_sources(
         docs,
         recipe.source_weights(docs),
@@ -121,10 +116,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         size=F.col("size"),
         identity=F.col("identity"),
     )
-    taken = mix.rows.groupBy("serial").agg(F.sum("size").alias("taken"))
+    taken = mix.rows.groupBy("identity").agg(F.sum("size").alias("taken"))
     targets = mix.targets.withColumnRenamed("source", "name")
     return (
-        docs.join(taken, "serial", "left")
+        docs.join(taken, "identity", "left")
         .join(targets, F.col("source").eqNullSafe(F.col("name")))
         .select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"))
     )

@@ -1,15 +1,16 @@
 """Identify, wrap, sample and filter document rows without touching the caller's columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join
-from shelfcast.runtime import broadcast_limit, estimated_bytes, materialize
+from shelfcast.runtime import broadcast_limit, estimated_bytes, materialize, task_count
 
 # The 64-bit cells of the bitmap that stands in for a list of keys too long to broadcast.
 BITMAP_CELLS = 2**21
+COPIES_PER_BATCH = 2**14
 
 
 def text_bytes() -> Column:
@@ -78,6 +79,25 @@ def _without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return tested.where(~may_match).unionByName(cleared)
 
 
+def number_copies(
+    rows: DataFrame, keys: Sequence[str], per_batch: int = COPIES_PER_BATCH
+) -> DataFrame:
+    """Add ``copy``, which counts from 0 the rows with the same ``keys``. Those must be equal rows.
+
+    Copies shrink to a count before the shuffle and are made anew in batches that spread over the
+    tasks, so a flood of one row is never gathered as a window would gather it.
+    """
+    others = (F.first(name).alias(name) for name in rows.columns if name not in keys)
+    kinds = rows.groupBy(*keys).agg((F.count("*") - 1).alias("last_copy"), *others)
+    batch_end = F.least(F.col("copy") + per_batch - 1, "last_copy")
+    return (
+        kinds.withColumn("copy", F.explode(F.sequence(F.lit(0), "last_copy", F.lit(per_batch))))
+        .repartition(task_count(rows.sparkSession), *keys, "copy")
+        .withColumn("copy", F.explode(F.sequence("copy", batch_end)))
+        .drop("last_copy")
+    )
+
+
 def bounded_sample(
     rows: DataFrame, identity: Column, limit: int, balance_by: Column | None = None
 ) -> DataFrame:

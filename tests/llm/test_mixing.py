@@ -67,3 +67,21 @@ def test_sources_reach_their_targets_under_any_layout(spark):
     for partition in range(5):
         shard = [row.source for row in mixed if row.partition == partition]
         assert sum(a != b for a, b in zip(shard, shard[1:])) > len(shard) / 5
+
+
+def test_a_flood_of_one_row_meets_its_target_and_spreads_over_the_shards(spark):
+    rng = random.Random(5)
+    rows = [(at, prose(rng, 10), "web", None) for at in range(1200)]
+    rows += [(None, "one row " * 5, "flood", note) for note in ["a"] * 590 + [None, "b"] * 5]
+    docs = documents(spark, rows, f"{SCHEMA}, note string")
+
+    def run(docs):
+        mix = mix_sources(docs, {"web": 1, "flood": 1}, 1.0, 2, n_shards=4, block_size=100)
+        return mix.rows.withColumn("partition", F.spark_partition_id()).collect()
+
+    mixed = run(docs)
+    assert mixed == run(docs.repartition(5, "note"))
+    assert_extras_survive(mixed)
+    assert Counter(row.source for row in mixed) == {"web": 900, "flood": 900}
+    per_shard = Counter(row.partition for row in mixed if row.source == "flood")
+    assert all(150 < per_shard[partition] < 300 for partition in range(4))
