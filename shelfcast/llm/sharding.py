@@ -19,7 +19,8 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column | None = None) ->
 
     Adds ``shard``, and ``slot``, which counts the rows of a shard from 0. Sort first for shards
     that are ranges of a key; a shuffled mix stays shuffled. A row's offset is the total of the
-    partitions before its own plus a running sum within it, so no key can crowd a task.
+    partitions before its own plus a running sum within it, so no key can crowd a task. Only the
+    partitions that hold a cut need that sum, and the rows themselves are never shuffled.
 
     A row belongs to the shard in which its middle byte falls. Every shard is thus within one row
     of the target, and a row longer than the target can leave shards empty. ``size`` defaults to
@@ -39,23 +40,11 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column | None = None) ->
             F.monotonically_increasing_id().alias("serial"),
         )
     )
-    in_part = Window.partitionBy("part").orderBy("serial")
-    so_far = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = numbered.withColumns(
-        {"end": F.sum("size").over(so_far), "number": F.row_number().over(in_part)}
-    )
-    twice_middle = 2 * (F.col("bytes_before") + F.col("end")) - F.col("size")
-    scaled = twice_middle.cast("decimal(20, 0)") * n_shards
-    shard = F.call_function("div", scaled, 2 * F.greatest("total", F.lit(1)))
-    # The two broadcasts have one row per partition and one per shard.
-    placed = local.join(F.broadcast(_partition_offsets(numbered)), "part").select(
-        "row",
-        F.least(shard, F.lit(n_shards - 1)).cast("int").alias("shard"),
-        (F.col("rows_before") + F.col("number")).alias("position"),
-    )
-    firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
-    placed = placed.join(F.broadcast(firsts), "shard")
-    return unwrap(placed, shard=F.col("shard"), slot=F.col("position") - F.col("first"))
+    # Each stretch begins a partition or a shard, so there are no more than of those together.
+    stretches = materialize(_stretches(numbered.drop("row"), n_shards))
+    placed = numbered.join(F.broadcast(stretches), "part").where("serial BETWEEN first AND last")
+    slot = F.col("first_slot") + F.col("serial") - F.col("first")
+    return unwrap(placed, shard=F.col("shard"), slot=slot)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -64,13 +53,42 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _stretches(numbered: DataFrame, n_shards: int) -> DataFrame:
+    """The ``first`` and ``last`` serial of each ``part`` in each ``shard``, and ``first_slot``."""
+
+    def shard_at(twice_offset: Column) -> Column:
+        scaled = twice_offset.cast("decimal(20, 0)") * n_shards
+        shard = F.call_function("div", scaled, 2 * F.greatest("total", F.lit(1)))
+        return F.least(shard, F.lit(n_shards - 1)).cast("int").alias("shard")
+
+    parts = materialize(_partition_offsets(numbered))
+    twice_start = 2 * F.col("bytes_before")
+    has_cut = shard_at(twice_start) != shard_at(twice_start + 2 * F.col("bytes"))
+    uncut = parts.where(~has_cut).select("part", shard_at(twice_start), "first", "last")
+
+    end = F.sum("size").over(Window.partitionBy("part").orderBy("serial"))
+    cut = (
+        numbered.join(F.broadcast(parts.where(has_cut)), "part")
+        .select("part", shard_at(twice_start + 2 * end - F.col("size")), "serial")
+        .groupBy("part", "shard")
+        .agg(*_serial_range())
+    )
+    count = F.col("last") - F.col("first") + 1
+    reached = F.sum(count).over(Window.partitionBy("shard").orderBy("part"))
+    return uncut.unionByName(cut).withColumn("first_slot", reached - count)
+
+
 def _partition_offsets(numbered: DataFrame) -> DataFrame:
-    totals = numbered.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    totals = numbered.groupBy("part").agg(F.sum("size").alias("bytes"), *_serial_range())
     so_far = Window.orderBy("part")
     everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return totals.select(
-        "part",
+        "*",
         (F.sum("bytes").over(so_far) - F.col("bytes")).alias("bytes_before"),
-        (F.sum("rows").over(so_far) - F.col("rows")).alias("rows_before"),
         F.sum("bytes").over(everything).alias("total"),
     )
+
+
+def _serial_range() -> tuple[Column, Column]:
+    """Serials have no gaps within a partition, so the two ends also tell the number of rows."""
+    return F.min("serial").alias("first"), F.max("serial").alias("last")

@@ -1,7 +1,9 @@
 import random
-from itertools import groupby
+from collections import Counter
+from itertools import accumulate, groupby
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.sharding import assign_shards, write_shards
@@ -41,3 +43,19 @@ def test_petabytes_do_not_overflow_and_null_sizes_weigh_nothing(spark):
     size = F.when(F.col("id") < 4, 10**15)
     placed = assign_shards(spark.range(5), 10**6, size).orderBy("id").collect()
     assert [row.shard for row in placed] == [125_000, 375_000, 625_000, 875_000, 999_999]
+
+
+@pytest.mark.parametrize(("n_partitions", "n_shards"), [(40, 3), (3, 40), (1, 1), (12, 12)])
+def test_places_equal_one_running_sum_and_no_row_is_shuffled(spark, n_partitions, n_shards):
+    size = F.when(F.col("id").between(100, 160), 0).otherwise(F.pmod(F.hash("id"), F.lit(50)))
+    rows = spark.range(0, 480, 1, n_partitions).withColumn("size", size)
+    sizes = [row.size for row in rows.collect()]
+    expected, filled = [], Counter()
+    for own, end in zip(sizes, accumulate(sizes)):
+        shard = min((2 * end - own) * n_shards // (2 * sum(sizes)), n_shards - 1)
+        expected.append((shard, filled[shard]))
+        filled[shard] += 1
+
+    sharded = assign_shards(rows, n_shards, F.col("size"))
+    assert [(row.shard, row.slot) for row in sorted(sharded.collect())] == expected
+    assert "Exchange hashpartitioning" not in plan_of(sharded)
