@@ -22,7 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import lists, offsets_of, ranges, runs, structs, text_chunks
-from shelfcast.llm.rows import keep_rows, merge_spans, row_key, span_total, text_bytes
+from shelfcast.llm.rows import (
+    bound_arrow_batches,
+    keep_rows,
+    merge_spans,
+    row_key,
+    span_total,
+    text_bytes,
+)
 from shelfcast.llm.tokens import ALPHANUMERIC_WORD, ASCII_NON_ALPHANUMERIC, Tokens, tokenize
 from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import materialize, staged
@@ -56,6 +63,7 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be positive")
+    bound_arrow_batches(docs.sparkSession)
     with ExitStack() as tables:
         windows = tables.enter_context(staged(_item_windows(benchmark, window)))
         lengths = sorted(row[0] for row in windows.select(F.size("phrase")).distinct().collect())

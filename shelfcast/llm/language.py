@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import offsets_of, ranges, structs, text_chunks
 from shelfcast.llm.byte_cnn import POSITIONS, ByteNetwork, cut_windows, train_network
-from shelfcast.llm.rows import bounded_sample, unwrap, wrap
+from shelfcast.llm.rows import bound_arrow_batches, bounded_sample, unwrap, wrap
 
 UNDETERMINED = "und"
 MAX_EXAMPLES = 12_000
@@ -101,6 +101,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 lang_pred=pa.array(names, pa.string()), score=pa.array(scores, pa.float64())
             )
 
+    bound_arrow_batches(docs.sparkSession)
     judged = wrap(docs, classify(_network_input()).alias("verdict"))
     return unwrap(judged, lang_pred=F.col("verdict.lang_pred"), score=F.col("verdict.score"))
 

@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import lists, offsets_of, runs, structs, text_chunks
-from shelfcast.llm.rows import let, merge_spans, row_key, text_bytes, unwrap, wrap
+from shelfcast.llm.rows import (
+    bound_arrow_batches,
+    let,
+    merge_spans,
+    row_key,
+    text_bytes,
+    unwrap,
+    wrap,
+)
 from shelfcast.llm.tokens import LINE_BREAKS, Tokens, tokenize
 from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import materialize, staged
@@ -48,6 +56,7 @@ def remove_repeated_lines(
     """
     if min_lines < 1 or min_bytes < 1:
         raise ValueError("min_lines and min_bytes must be positive")
+    bound_arrow_batches(docs.sparkSession)
     winnowed = docs.select(row_key(), text_bytes().alias("text")).mapInArrow(
         partial(_winnow, min_lines=min_lines, min_bytes=min_bytes), _WINNOWED
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import flat, lists, text_chunks
 from shelfcast.llm.flat_trees import BoostingSettings, FlatTrees, fit_trees
-from shelfcast.llm.rows import bounded_sample, text_bytes, unwrap, wrap
+from shelfcast.llm.rows import bound_arrow_batches, bounded_sample, text_bytes, unwrap, wrap
 from shelfcast.llm.text_statistics import text_statistics
 from shelfcast.operators.joins import lookup_join
 from shelfcast.runtime import staged
@@ -61,6 +61,7 @@ def score_quality(docs: DataFrame, model: FlatTrees) -> DataFrame:
         chunks = text_chunks([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(model.predict(_matrix(part)) for part in chunks)]))
 
+    bound_arrow_batches(docs.sparkSession)
     return unwrap(wrap(docs, score(text_bytes()).alias("score")), score=F.col("score"))
 
 

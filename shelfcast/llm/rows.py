@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.joins import lookup_join
@@ -11,6 +11,18 @@ from shelfcast.runtime import broadcast_limit, estimated_bytes, materialize, tas
 # The 64-bit cells of the bitmap that stands in for a list of keys too long to broadcast.
 BITMAP_CELLS = 2**21
 COPIES_PER_BATCH = 2**14
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 3 * 2**20
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Make texts reach Python in small batches, unless the session has a size of its own.
+
+    Each task holds several copies of a batch outside the JVM's heap, where nothing spills. The
+    setting stays, because a frame may be computed long after its operator has returned.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
 
 
 def text_bytes() -> Column:

@@ -32,7 +32,7 @@ from shelfcast.llm.arrays import (
     structs,
     text_chunks,
 )
-from shelfcast.llm.rows import row_key, text_bytes
+from shelfcast.llm.rows import bound_arrow_batches, row_key, text_bytes
 from shelfcast.llm.tokens import WHITESPACE, tokenize
 from shelfcast.runtime import task_count
 
@@ -61,6 +61,7 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     as ``threshold`` must first meet it. A token's home is the first row that holds it. A set whose
     prefix has only unshared shingles can have no partner, and gets no tokens.
     """
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(row_key(), text_bytes().alias("text"))
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     tasks = task_count(docs.sparkSession)

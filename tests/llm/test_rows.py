@@ -1,11 +1,20 @@
 from collections import Counter
 from contextlib import ExitStack
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfcast.llm import rows as rows_module
 from shelfcast.llm.components import smallest_reachable
-from shelfcast.llm.rows import bounded_sample, keep_rows, row_key
+from shelfcast.llm.rows import (
+    ARROW_BATCH_BYTES,
+    ARROW_BATCH_SETTING,
+    bound_arrow_batches,
+    bounded_sample,
+    keep_rows,
+    number_copies,
+    row_key,
+)
 from shelfcast.runtime import settings
 from tests.support import bag, frame
 
@@ -38,3 +47,24 @@ def test_components_of_a_long_path_and_a_hub(spark):
     expected = [(node, 0) for node in path[1:]] + [(node, 200) for node in [900, *range(201, 500)]]
     with ExitStack() as tables:
         assert bag(smallest_reachable(pairs, tables)) == bag(expected)
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    bound_arrow_batches(spark)
+    texts = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("a"), 100_000).alias("text"))
+    largest = texts.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0]
+    assert largest < ARROW_BATCH_BYTES + 200_000
+    with settings(spark, {ARROW_BATCH_SETTING: "1g"}):
+        bound_arrow_batches(spark)
+        assert spark.conf.get(ARROW_BATCH_SETTING) == "1g"
+
+
+def test_copies_are_numbered_without_gaps_across_batches(spark):
+    counts = {"flood": 25, None: 10, "single": 1}
+    rows = frame(spark, "key string", ((key,) for key in Counter(counts).elements()))
+    expected = [(key, copy) for key, count in counts.items() for copy in range(count)]
+    assert bag(number_copies(rows, ["key"], per_batch=10)) == bag(expected)
