@@ -7,6 +7,7 @@ from shelfcast.llm.rows import unwrap, wrap
 from shelfcast.runtime import materialize
 
 RECORD_HEADER_BYTES = 8
+SLOTS_PER_RANGE = 2**16
 
 
 def record_bytes() -> Column:
@@ -47,10 +48,14 @@ def assign_shards(rows: DataFrame, n_shards: int, size: Column | None = None) ->
     return unwrap(placed, shard=F.col("shard"), slot=slot)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard, in slot order, into the new folder ``path``."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+def write_shards(sharded: DataFrame, path: str, slots_per_range: int = SLOTS_PER_RANGE) -> None:
+    """Write a folder per shard into the new folder ``path``; its files, by name, follow the slots.
+
+    Several tasks share a large shard. They divide it only at multiples of ``slots_per_range``, so
+    a smaller shard is one Parquet file.
+    """
+    ranges = sharded.repartitionByRange("shard", F.floor(F.col("slot") / slots_per_range))
+    ranges.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _stretches(numbered: DataFrame, n_shards: int) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm.sharding import assign_shards, write_shards
+from shelfcast.runtime import settings
 from tests.llm.support import assert_extras_survive, documents, plan_of
 
 
@@ -59,3 +60,13 @@ def test_places_equal_one_running_sum_and_no_row_is_shuffled(spark, n_partitions
     sharded = assign_shards(rows, n_shards, F.col("size"))
     assert [(row.shard, row.slot) for row in sorted(sharded.collect())] == expected
     assert "Exchange hashpartitioning" not in plan_of(sharded)
+
+
+def test_several_tasks_write_a_large_shard_in_slot_order(spark, tmp_path):
+    sharded = spark.range(1000).select(F.lit(0).alias("shard"), (999 - F.col("id")).alias("slot"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(sharded, str(tmp_path / "out"), slots_per_range=100)
+    files = sorted((tmp_path / "out" / "shard=0").glob("*.parquet"))
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in files]
+    assert max(map(len, slots)) <= 300
+    assert sum(slots, []) == list(range(1000))
