@@ -115,16 +115,17 @@ def bounded_sample(
 ) -> DataFrame:
     """At most ``limit`` rows, in an order that depends only on their content.
 
-    Each ``identity`` is drawn at most once, so a flood of copies cannot fill the sample. Every
-    value of ``balance_by`` may take an equal share.
+    Each ``identity`` counts once and is drawn at most once, so a flood of copies can neither fill
+    the sample nor thin it out. Every value of ``balance_by`` may take an equal share.
     """
     draw = F.xxhash64(identity).alias("draw")
+    distinct = F.approx_count_distinct("draw").alias("count")
     if balance_by is None:
-        wrapped, share = wrap(rows, draw, F.lit(rows.count()).alias("count")), limit
-        keys = ["draw"]
+        size, keys = rows.select(draw).agg(distinct).first()[0], ["draw"]
+        wrapped, share = wrap(rows, draw, F.lit(size).alias("count")), limit
     else:
         wrapped = wrap(rows, draw, F.xxhash64(balance_by).alias("stratum"))
-        sizes, keys = materialize(wrapped.groupBy("stratum").count()), ["stratum", "draw"]
+        sizes, keys = materialize(wrapped.groupBy("stratum").agg(distinct)), ["stratum", "draw"]
         wrapped, share = lookup_join(wrapped, sizes, ["stratum"]), limit / max(sizes.count(), 1)
     # A uniform draw times the size of the stratum estimates the row's rank, without a sort.
     rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")

@@ -2,6 +2,7 @@ from collections import Counter
 from contextlib import ExitStack
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import rows as rows_module
@@ -32,6 +33,24 @@ def test_a_sample_is_bounded_balanced_and_independent_of_the_layout(spark):
     assert min(Counter(row.kind for row in first).values()) > 40
 
 
+@pytest.mark.parametrize("balanced", [True, False])
+def test_a_flood_of_copies_leaves_the_sample_as_it_is(spark, balanced):
+    kind = F.when(F.col("value") < 40, "flooded").otherwise("plain").alias("kind")
+    value = F.when(F.col("id") < 3000, F.col("id")).otherwise(0).alias("value")
+    calm, flooded = (
+        bounded_sample(
+            spark.range(count).select(value).select(kind, "value"),
+            F.col("value"),
+            200,
+            F.col("kind") if balanced else None,
+        ).collect()
+        for count in (3000, 100_000)
+    )
+    assert flooded == calm
+    assert 100 < len(flooded) <= 200
+    assert not balanced or sum(row.kind == "flooded" for row in flooded) == 40
+
+
 def test_rows_that_only_share_a_bit_with_a_dropped_one_stay(spark, monkeypatch):
     monkeypatch.setattr(rows_module, "BITMAP_CELLS", 2)
     docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
