@@ -17,23 +17,34 @@ MAX_EXAMPLES = 12_000
 EXCERPT_CHARS = 512
 TRAINING_STEPS = 500
 MIN_SCORE = 0.5
+# A script is known if it makes up this share of the letters of a language's examples.
+MIN_SCRIPT_SHARE = 0.01
 
 _WINDOWS_AT_ONCE = 1024
-_IS_LETTER_BYTE = np.array([code >= 128 or chr(code).isalpha() for code in range(256)])
+_IS_ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+# The first byte of a character in UTF-8 tells its length, and roughly its script.
+_LETTER_BYTES = np.repeat(np.uint8([0, 2, 3, 4]), [192, 32, 16, 16]) + _IS_ASCII_LETTER
+# The first bytes of punctuation, symbols and emoji, which any language may use.
+_SYMBOL_BYTES = [0xC2, 0xE2, 0xEF, 0xF0]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the language of each of its classes. Without examples it has neither."""
+    """A network and the language of each of its classes. Without examples it has neither.
+
+    ``known_scripts`` marks the bytes with which characters of those languages begin.
+    """
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
+    known_scripts: np.ndarray
 
     def classify(self, texts: list[bytes]) -> tuple[list[str], np.ndarray]:
         """The language and score of each text. Empty texts are undetermined and score 0.
 
         Windows overlap so that the filters see every byte. The score is the language's mean
-        probability over the windows, each weighted by its letters.
+        probability over the windows, each weighted by its letters. A softmax has no class for
+        "none of these", so letters of an unknown script count for no language.
         """
         if self.network is None:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
@@ -42,13 +53,15 @@ class LanguageModel:
         counts = -(-np.diff(bounds) // POSITIONS)
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = bounds[owners] + POSITIONS * ranges(np.zeros_like(counts), counts)
-        votes = np.zeros((len(texts), len(self.languages)))
+        votes, totals = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        known_letter_bytes = _LETTER_BYTES * self.known_scripts
         for first in range(0, len(owners), _WINDOWS_AT_ONCE):
             owner, start = (values[first:][:_WINDOWS_AT_ONCE] for values in (owners, starts))
             windows = cut_windows(data, start, bounds[owner + 1] - start)
-            letters = _IS_LETTER_BYTE.take(windows[:, :POSITIONS]).sum(axis=1, keepdims=True)
-            np.add.at(votes, owner, self.network.probabilities(windows) * letters)
-        totals = votes.sum(axis=1)
+            own_bytes = windows[:, :POSITIONS].astype(np.intp)
+            known = known_letter_bytes.take(own_bytes).sum(axis=1, keepdims=True)
+            np.add.at(votes, owner, self.network.probabilities(windows) * known)
+            np.add.at(totals, owner, _LETTER_BYTES.take(own_bytes).sum(axis=1))
         names = np.array([*self.languages, UNDETERMINED], object)
         winners = np.where(totals > 0, votes.argmax(axis=1), -1)
         return names[winners].tolist(), votes.max(axis=1) / np.where(totals > 0, totals, 1)
@@ -73,20 +86,21 @@ def train_language_model(
     sample = bounded_sample(labelled, F.col("text_hash"), max_examples, F.col("lang"))
     rows = [row for row in sample.select("lang", _network_input()).collect() if row.text]
     if not rows:
-        return LanguageModel((), None)
+        return LanguageModel((), None, np.zeros(256, bool))
     languages = sorted({row.lang for row in rows})
     classes = np.searchsorted(np.array(languages, object), [row.lang for row in rows])
-    network = train_network([bytes(row.text) for row in rows], classes, steps, seed)
-    return LanguageModel(tuple(languages), network)
+    texts = [bytes(row.text) for row in rows]
+    network = train_network(texts, classes, steps, seed)
+    return LanguageModel(tuple(languages), network, _known_scripts(texts, classes))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score``, from 0 to 1, judged by the whole ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model
-    without examples. A tie goes to the language that sorts first. Equal texts get equal results.
-    Other columns pass through, except that the two results replace their namesakes. No rows give
-    no rows. Nothing is shuffled.
+    without examples. A tie goes to the language that sorts first; a text wholly in unknown scripts
+    is such a tie, at score 0. Equal texts get equal results. Other columns pass through, except
+    that the two results replace their namesakes. No rows give no rows. Nothing is shuffled.
     """
 
     @F.arrow_udf("lang_pred string, score double")
@@ -114,7 +128,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages`` with at least ``min_score``.
 
-    By default any language that the model knows will do. Undetermined texts go.
+    By default any language that the model knows will do. Undetermined texts go, and so do those
+    mostly in an unknown script. An unknown language in a known script may pass for a known one.
     """
     judged = identify_language(wrap(docs, F.col("text")), model)
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
@@ -122,6 +137,17 @@ def keep_identified(
     return unwrap(judged.where(accepted))
 
 
+def _known_scripts(texts: list[bytes], classes: np.ndarray) -> np.ndarray:
+    """The first bytes that are common in some class. The ASCII letters count as one script."""
+    known = np.isin(np.arange(256), _SYMBOL_BYTES)
+    for language in np.unique(classes):
+        data = b"".join(texts[at] for at in np.flatnonzero(classes == language))
+        amounts = np.bincount(np.frombuffer(data, np.uint8), minlength=256) * _LETTER_BYTES
+        by_script = np.where(_IS_ASCII_LETTER, amounts[_IS_ASCII_LETTER].sum(), amounts)
+        known |= by_script >= MIN_SCRIPT_SHARE * amounts.sum()
+    return known
+
+
 def _network_input() -> Column:
     """The text in lower case after a space, so that its first word looks like any other."""
     prepared = F.concat(F.lit(" "), F.lower("text"))

@@ -17,6 +17,7 @@ def model(spark):
     rng = random.Random(5)
     rows = [(at, prose(rng, 40, lang), lang) for at, lang in enumerate([*SYLLABLES] * 40)]
     rows += [(None, None, "xa"), (1, "123", "digits"), (2, "unlabelled", None)]
+    rows += [(3, f"{prose(rng, 40)} καιρός", "xa")]
     return train_language_model(documents(spark, rows, SCHEMA), steps=120)
 
 
@@ -68,6 +69,18 @@ def test_odd_texts_and_the_filter(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model, ["xb"]).collect()] == [3]
 
 
+def test_unknown_scripts_count_for_no_language(spark, model):
+    rng = random.Random(8)
+    # Made up for the test. One stray Greek word among the examples must not make Greek known.
+    foreign = ["今天天气很好", "الطقس جميل اليوم", "σήμερα ο καιρός είναι καλός", "날씨가 좋아요"]
+    native = [f"{prose(rng, 200)} {foreign[0] * 20}", f"“{prose(rng, 30, 'xc')}” 😀", "jazz kemiso"]
+    texts = [*(text * 9 for text in foreign), f"{prose(rng, 20)} {foreign[1] * 30}", *native]
+    docs = documents(spark, enumerate(texts))
+    found = {row.doc_id: row for row in identify_language(docs, model).collect()}
+    assert {(found[at].lang_pred, found[at].score) for at in range(4)} == {("xa", 0.0)}
+    assert sorted(row.text for row in keep_identified(docs, model).collect()) == sorted(native)
+
+
 def test_without_examples_everything_is_undetermined(spark):
     docs = documents(spark, [(1, "some words", None)], SCHEMA)
     found = identify_language(docs, train_language_model(docs))
