@@ -22,8 +22,9 @@ from shelfcast.runtime import staged
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are mostly in one of the languages that ``lang`` names in the corpus.
 
-    Null texts and those without a letter go. A row's own ``lang`` may be null or wrong, and
-    repeated rows stay or go together. If no row has a language to learn, none stays.
+    Null texts, those without a letter and those mostly in an unknown script go. A row's own
+    ``lang`` may be null or wrong, and repeated rows stay or go together. If no row has a language
+    to learn, none stays.
     """
     return keep_identified(docs, recipe.language_model(docs))
 

@@ -21,11 +21,13 @@ def test_each_stage_removes_what_is_planted_for_it_and_nothing_else(spark, tmp_p
         for at, lang in enumerate(["xa", "xb"] * 40)
     ]
     clean += [document(None, prose(rng, 50), None), document(90, prose(rng, 30_000), source="a")]
-    letterless = [document(100, None), document(101, ""), document(102, "1 2 3")]
+    unreadable = [document(100, None), document(101, ""), document(102, "1 2 3")]
+    # Made up for the test, in a script that no labelled document uses.
+    unreadable += [document(106, "今天天气很好" * 20, None)]
     copies = [clean[0], document(103, clean[2][1].upper()), document(104, clean[4][1] + " more")]
     leaks = [document(105, f"{prose(rng, 40)} {question}")]
-    planted = {"language_id": letterless, "near_duplicates": copies, "decontamination": leaks}
-    rows = Counter([*clean, *letterless, *copies, *leaks])
+    planted = {"language_id": unreadable, "near_duplicates": copies, "decontamination": leaks}
+    rows = Counter([*clean, *unreadable, *copies, *leaks])
     folder = write_corpus(tmp_path, documents=rows.elements(), benchmark=[(1, question)])
 
     docs = read_table(spark, folder, "documents")
