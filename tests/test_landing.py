@@ -1,5 +1,6 @@
 """The landing folders: export, corrections in place, and the archive of series files."""
 
+import gzip
 import json
 from datetime import date
 from pathlib import Path
@@ -7,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -15,12 +17,13 @@ from shelfcast.batches import Biweek
 from shelfcast.config import DAILY_DATASETS
 from shelfcast.errors import InvalidArchive, MissingInput
 from shelfcast.plans.preprocess import preprocess_backlog
-from shelfcast.runtime import settings
+from shelfcast.runtime import settings, task_count
 from shelfcast.sources.export import export_days
 from shelfcast.sources.files import Location
 from shelfcast.sources.lake import Lake
 from shelfcast.sources.landing import Landing
 from shelfcast.sources.series_archive import ARCHIVED, import_series
+from shelfcast.sources.small_files import SmallFiles
 from shelfcast.sources.tables import read_retail_data
 from tests.support import bag, frame, write_tables
 
@@ -113,6 +116,41 @@ def test_a_long_landed_file_is_read_by_several_tasks(spark, folder):
     assert sorted(lines.sales) == list(range(20_000)) and lines.task.nunique() > 4
 
 
+def test_many_small_files_are_listed_and_opened_by_a_few_tasks(spark, folder, monkeypatch):
+    for feed in range(600):
+        put(folder, f"feed={feed}/raw/daily/2017/07/01/train.csv", sales_file(feed))
+    monkeypatch.delattr(DataFrameReader, "text")
+    landing = Landing(folder)
+    lines = landing.lines(F.lit(True)).select("sales", F.spark_partition_id().alias("task"))
+    lines = lines.toPandas()
+    assert landing.files().count() == 600
+    assert sorted(lines.sales) == list(range(600)) and 1 < lines.task.nunique() <= task_count(spark)
+
+
+def test_tasks_find_the_same_files_and_lines_as_sparks_reader(spark, folder, monkeypatch):
+    root, day = folder / "the landing", "raw/daily/2017/07"
+    put(root, f"{day}/01/train.csv", "\ufeff" + sales_file(1, 2) + "\r\n\n")
+    put(root, f"{day}/01/oil.csv")
+    put(root, f"other/{day}/01/train.csv", sales_file(3))
+    put(root, "feed=idle/notes.txt")
+    for part in ("part 1%é", "_SUCCESS", ".draft", "part._COPYING_", "deeper/part"):
+        put(root, f"feed=a b/{day}/02/train.csv/{part}", sales_file(4))
+    put(root, f"feed=2/{day}/03/train.csv/long[1]", sales_file(*range(12_000)))
+    put(root, f"{day}/04/train.csv/part.gz").write_bytes(gzip.compress(sales_file(5).encode()))
+    # Made up: a line that is not UTF-8.
+    put(root, f"{day}/05/train.csv").write_bytes(b"1,2017-07-01,1,\xff,6,0\nbroken\rline")
+
+    def found() -> tuple:
+        landing = Landing(root)
+        lines = landing.lines(F.lit(True)).withColumn("line", F.hex("line"))
+        return bag(landing.files()), bag(lines)
+
+    files, lines = found()
+    assert (files.total(), lines.total()) == (6, 12_006)
+    monkeypatch.setattr(SmallFiles, "below", lambda root: None)
+    assert found() == (files, lines)
+
+
 @pytest.fixture
 def archive(folder) -> Location:
     put(folder, "families.json", json.dumps({"_é+B_C": " é+B/C"}))
