@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.batches import Biweek
 from shelfcast.errors import PipelineError
 from shelfcast.functions.calendar import PERIOD
-from shelfcast.operators import indicators
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators import indicators, joins
+from shelfcast.operators.joins import bulk_join, lookup_join
 from shelfcast.operators.medians import exact_medians
 from shelfcast.operators.series import SERIES_ID, by_series
 from shelfcast.operators.stack_frame import attach_forecasts
@@ -25,6 +25,7 @@ from shelfcast.sources.uploads import live_uploads
 from tests.support import assert_same_rows, bag, frame, run_sql
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -111,6 +112,41 @@ def test_small_lookups_are_broadcast_although_their_large_siblings_are_not(spark
         assert shuffled_keys(indicators.encode(rows, manifest)) == {"store_nbr_level"}
 
 
+@pytest.fixture(scope="module")
+def bookings(spark) -> DataFrame:
+    """Stored sales of 50 stores that are several hundred times the size of a list of the stores."""
+    number = F.col("id")
+    rows = spark.range(300_000).select(
+        number,
+        F.date_add(F.lit("2017-01-01"), (number % 601).cast("int")).alias("date"),
+        (number % 50).alias("store_nbr"),
+        F.lit("A").alias("family"),
+        F.rand(1).alias("sales"),
+        F.lit(1).alias("onpromotion"),
+    )
+    return materialize(rows)
+
+
+def test_rows_are_not_shuffled_for_a_manifest_that_they_dwarf(spark, bookings, monkeypatch):
+    sources, folder = ["store_nbr"], scratch_folder(spark, "x")
+    manifest = indicators.build_manifest(bookings, sources).coalesce(1)
+    manifest = indicators.save_manifest(manifest, folder)
+    with settings(spark, TINY_BROADCASTS):
+        assert not shuffled_keys(indicators.encode(bookings, manifest, sources))
+        monkeypatch.setattr(joins, "_COPIED_BYTES", 100)
+        assert shuffled_keys(indicators.encode(bookings, manifest, sources)) == {"store_nbr_level"}
+
+
+@pytest.mark.parametrize(("room", "method"), [(1, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_a_bulk_join_hashes_only_what_a_task_can_hold(spark, monkeypatch, room, method):
+    rows = frame(spark, "key bigint, a int", [(1, 1), (1, 1), (2, 2), (None, 3)])
+    table = frame(spark, "key int, b int", [(1, 7), (1, 8), (3, 9), (None, 0)])
+    monkeypatch.setattr(joins, "_HASHED_ROWS", room)
+    with settings(spark, NO_BROADCASTS):
+        joined = bulk_join(rows, table, ["key"])
+        assert method in plan_of(joined) and bag(joined) == bag(rows.join(table, "key", "left"))
+
+
 def test_live_holidays_are_broadcast_although_the_live_sales_are_large(spark, medium_dir):
     files, stores = (read_table(spark, medium_dir, name) for name in ("daily_files", "stores"))
     data = uploaded_data(live_uploads(files), stores, [Biweek(2017, 13), Biweek(2017, 14)])
