@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.config import HOLIDAY_FLAGS, HOLIDAY_TYPE_COLUMNS, STORE_TYPE_COLUMNS
 from shelfcast.functions.values import flag
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import bulk_join, lookup_join
 from shelfcast.operators.medians import exact_medians
 from shelfcast.operators.oil import oil_by_sales_day
 from shelfcast.runtime import materialize
@@ -69,7 +69,7 @@ def attach_transactions(
 ) -> DataFrame:
     """Pair rows with each till count of their day and store. ``reported`` is null without one."""
     reported = transactions.withColumn("reported", F.lit(True))
-    return lookup_join(rows, reported, [*by, "date", "store_nbr"])
+    return bulk_join(rows, reported, [*by, "date", "store_nbr"])
 
 
 def impute_transactions(rows: DataFrame, median: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.batches import Biweek
 from shelfcast.errors import PipelineError
 from shelfcast.functions.calendar import PERIOD
-from shelfcast.operators import indicators, joins
+from shelfcast.operators import indicators, joins, subprime
 from shelfcast.operators.joins import bulk_join, lookup_join
 from shelfcast.operators.medians import exact_medians
 from shelfcast.operators.series import SERIES_ID, by_series
@@ -147,6 +147,13 @@ def test_a_bulk_join_hashes_only_what_a_task_can_hold(spark, monkeypatch, room,
         assert method in plan_of(joined) and bag(joined) == bag(rows.join(table, "key", "left"))
 
 
+def test_sales_are_not_sorted_to_meet_their_till_counts(spark, bookings):
+    tills = materialize(bookings.groupBy("date", "store_nbr").agg(F.max("id").alias("transactions")))
+    with settings(spark, TINY_BROADCASTS):
+        plan = plan_of(subprime.attach_transactions(bookings, tills))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_live_holidays_are_broadcast_although_the_live_sales_are_large(spark, medium_dir):
     files, stores = (read_table(spark, medium_dir, name) for name in ("daily_files", "stores"))
     data = uploaded_data(live_uploads(files), stores, [Biweek(2017, 13), Biweek(2017, 14)])
