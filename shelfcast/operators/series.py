@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.config import REGRESSORS, SERIES_FEATURES
 from shelfcast.functions.calendar import PERIOD, period_of
 from shelfcast.functions.values import family_code, store_code
+from shelfcast.operators.joins import bulk_join
 from shelfcast.runtime import materialize
 
 SERIES_ID = ("series_kind", "series_key")
@@ -52,7 +53,8 @@ def by_series(rows: DataFrame, kinds: Sequence[str] = tuple(KEY_COLUMNS)) -> Dat
 
 def within_lookback(series: DataFrame, rules: DataFrame) -> DataFrame:
     """Keep the days after each series' cutoff. A series without a rule is dropped."""
-    return series.join(rules, list(SERIES_ID)).where(F.col("date") > F.col("cutoff")).drop("cutoff")
+    ruled = bulk_join(series, rules, SERIES_ID, "inner")
+    return ruled.where(F.col("date") > F.col("cutoff")).drop("cutoff")
 
 
 def daily_means(
