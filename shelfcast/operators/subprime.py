@@ -22,7 +22,7 @@ from shelfcast.sources.tables import RetailData
 def attach_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     """Add ``city``, ``state``, ``store_type``, ``cluster`` and the ``known_store`` flag."""
     known = stores.withColumnRenamed("type", "store_type").withColumn("known_store", F.lit(True))
-    joined = lookup_join(rows, known, ["store_nbr"])
+    joined = bulk_join(rows, known, ["store_nbr"])
     return joined.withColumn("known_store", flag(F.col("known_store")))
 
 

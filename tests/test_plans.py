@@ -161,6 +161,12 @@ def test_daily_means_are_not_shuffled_again_for_their_rules(spark, bookings):
         assert plan_of(means).count("hashpartitioning") == 1 and means.count() == 51 * 600
 
 
+def test_sales_are_not_shuffled_for_a_list_of_stores(spark, bookings):
+    stores = spark.range(50, numPartitions=1).toDF("store_nbr").withColumn("type", F.lit("A"))
+    with settings(spark, TINY_BROADCASTS):
+        assert not shuffled_keys(attach_stores(bookings, materialize(stores)))
+
+
 def test_live_holidays_are_broadcast_although_the_live_sales_are_large(spark, medium_dir):
     files, stores = (read_table(spark, medium_dir, name) for name in ("daily_files", "stores"))
     data = uploaded_data(live_uploads(files), stores, [Biweek(2017, 13), Biweek(2017, 14)])
