@@ -167,6 +167,14 @@ def test_sales_are_not_shuffled_for_a_list_of_stores(spark, bookings):
         assert not shuffled_keys(attach_stores(bookings, materialize(stores)))
 
 
+def test_rows_are_shuffled_once_and_not_sorted_for_their_forecasts(spark, bookings):
+    predictions = by_series(bookings).groupBy(*SERIES_ID, "date")
+    predictions = predictions.agg(F.avg("sales").alias("predicted_mean")).coalesce(1)
+    with settings(spark, TINY_BROADCASTS):
+        rows = attach_forecasts(bookings, predictions)
+        assert shuffled_keys(rows) == {"date", "store_nbr"} and "Sort" not in plan_of(rows)
+
+
 def test_live_holidays_are_broadcast_although_the_live_sales_are_large(spark, medium_dir):
     files, stores = (read_table(spark, medium_dir, name) for name in ("daily_files", "stores"))
     data = uploaded_data(live_uploads(files), stores, [Biweek(2017, 13), Biweek(2017, 14)])
