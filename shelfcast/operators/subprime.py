@@ -101,7 +101,7 @@ def weigh_sales(data: RetailData, by: Sequence[str] = ()) -> DataFrame:
     """
     store_day, sales = [*by, "date", "store_nbr"], F.col("sales")
     tills = data.transactions.groupBy(*store_day).count()
-    rows = lookup_join(data.train, materialize(tills.where(F.col("count") > 1)), store_day)
+    rows = bulk_join(data.train, materialize(tills.where(F.col("count") > 1)), store_day)
     weight = F.coalesce("count", F.lit(1))
     sums = rows.groupBy(*by, "date", "onpromotion", sales.isNull().alias("unsold")).agg(
         (F.sum(weight * sales) / F.sum(weight)).alias("sales"), F.sum(weight).alias("weight")
